@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .operators import aggregates, filters, rankings, wide
+from .operators import aggregates, filters, quality, rankings, wide
 from .tables import Tables
 
 # Default parameters of the reports.
@@ -148,3 +148,55 @@ def log_transform(spark: SparkSession, folder: str) -> DataFrame:
     """ln(1 + base) of each energy row."""
     return Tables(spark, folder).energy.select(
         "id_tarifa", F.log1p(F.col("base").cast("double")).alias("log_base"))
+
+
+# -- audits -------------------------------------------------------------------
+
+AUDIT_YEAR = 2021
+AUDIT_MONTH = "ENERO"
+AUDIT_ESTADO = "NUEVA ESPERANZA"
+
+
+def null_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """NULL count per column of the analysis year's wide rows (before de-duplication)."""
+    return quality.null_counts(*_facts(spark, folder), year=ANALYSIS_YEAR)
+
+
+def rows_with_nulls(spark: SparkSession, folder: str) -> DataFrame:
+    """Demand rows missing a price, with the missing columns named."""
+    return quality.rows_with_nulls(Tables(spark, folder).demand, "demand_charges")
+
+
+def duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Repeated fact rows (equal but for ids and load time) with their group sizes."""
+    t = Tables(spark, folder)
+    return quality.duplicate_groups(t.energy, t.demand)
+
+
+def drop_duplicate_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Energy rows with exact repeats removed."""
+    return quality.drop_duplicate_rows(Tables(spark, folder).energy)
+
+
+def constraint_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """Key, uniqueness, not-null, length and foreign-key breaches per table."""
+    t = Tables(spark, folder)
+    return quality.constraint_violations(t.locations, t.energy, t.demand)
+
+
+def orphan_facts(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact rows whose location id is missing from the dimension."""
+    e, d, loc = _facts(spark, folder)
+    return quality.orphan_facts(e, d, loc)
+
+
+def count_state_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Energy rows loaded for NUEVA ESPERANZA in ENERO 2021."""
+    t = Tables(spark, folder)
+    return quality.count_state_month(t.energy, t.locations, AUDIT_YEAR, AUDIT_MONTH, AUDIT_ESTADO)
+
+
+def ingest_progress(spark: SparkSession, folder: str) -> DataFrame:
+    """Furthest catalog place reached by the load of each year and month."""
+    t = Tables(spark, folder)
+    return quality.ingest_progress(t.energy, t.locations, t.catalog)
