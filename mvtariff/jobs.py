@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .operators import aggregates, filters, quality, rankings, wide
+from .operators import aggregates, distributions, filters, inference, quality, rankings, sampling, wide
 from .tables import Tables
 
 # Default parameters of the reports.
@@ -200,3 +200,90 @@ def ingest_progress(spark: SparkSession, folder: str) -> DataFrame:
     """Furthest catalog place reached by the load of each year and month."""
     t = Tables(spark, folder)
     return quality.ingest_progress(t.energy, t.locations, t.catalog)
+
+
+# -- distributions, tests and samples --------------------------------------------
+
+WELCH_DIVISIONS = ("BAJÍO", "NORTE")
+
+
+def iqr_fences(spark: SparkSession, folder: str) -> DataFrame:
+    """Quartiles and outlier fences of each price in the analysis year."""
+    return distributions.iqr_fences(*_facts(spark, folder), ANALYSIS_YEAR)
+
+
+def outlier_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Wide rows outside a price's interquartile fences."""
+    return distributions.outlier_rows(*_facts(spark, folder), ANALYSIS_YEAR)
+
+
+def outlier_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Outlier count of each price."""
+    return distributions.outlier_counts(*_facts(spark, folder), ANALYSIS_YEAR)
+
+
+def outliers_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    """States ranked by their number of outliers of each price."""
+    return distributions.outliers_by_state(*_facts(spark, folder), ANALYSIS_YEAR)
+
+
+def box_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Box-plot numbers of each price."""
+    return distributions.box_summary(*_facts(spark, folder), ANALYSIS_YEAR)
+
+
+def histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """Fifty-bin histogram of each price."""
+    return distributions.histogram(*_facts(spark, folder), ANALYSIS_YEAR)
+
+
+def log_density_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """Fifty-bin density histogram of ln(1 + base)."""
+    return distributions.log_density_histogram(*_facts(spark, folder), ANALYSIS_YEAR)
+
+
+def kernel_density(spark: SparkSession, folder: str) -> DataFrame:
+    """Gaussian kernel density of ln(1 + base) on 1,000 points."""
+    return distributions.kernel_density(*_facts(spark, folder), ANALYSIS_YEAR)
+
+
+def correlation_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Pearson correlation of every pair of prices over the analysis year's wide rows."""
+    return distributions.correlation_matrix(*_facts(spark, folder), ANALYSIS_YEAR)
+
+
+def correlation_matrix_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """Pearson correlation of every pair of prices over the monthly division means."""
+    return distributions.correlation_matrix_rows(aggregates.division_monthly_means(*_facts(spark, folder)))
+
+
+def correlation_strength(spark: SparkSession, folder: str) -> DataFrame:
+    """Sign and strength labels of the price correlations."""
+    return distributions.correlation_strength(correlation_matrix(spark, folder))
+
+
+def welch_t_test(spark: SparkSession, folder: str) -> DataFrame:
+    """Welch's t-test of base and intermedia between BAJÍO and NORTE."""
+    return inference.welch_t_test(*_facts(spark, folder), ANALYSIS_YEAR, *WELCH_DIVISIONS)
+
+
+def shapiro_wilk(spark: SparkSession, folder: str) -> DataFrame:
+    """Shapiro-Wilk normality test of each price."""
+    return inference.shapiro_wilk(*_facts(spark, folder), ANALYSIS_YEAR)
+
+
+def sample_segment(spark: SparkSession, folder: str) -> DataFrame:
+    """Three seeded random wide rows of the capital's CENTRO OCCIDENTE segment."""
+    return sampling.sample_segment(*_facts(spark, folder), ANALYSIS_YEAR, SEGMENT_ESTADO,
+                                   SEGMENT_DIVISION, SAMPLE_SIZE, SEED)
+
+
+def compare_variance(spark: SparkSession, folder: str) -> DataFrame:
+    """Segment variance against the variance of a three-row sample of it."""
+    return inference.compare_variance(*_facts(spark, folder), ANALYSIS_YEAR, SEGMENT_ESTADO,
+                                      SEGMENT_DIVISION, SAMPLE_SIZE, SEED)
+
+
+def sample_per_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Up to twenty seeded random municipalities per state."""
+    return sampling.sample_per_state(Tables(spark, folder).catalog, 20, SEED)
