@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .operators import aggregates, distributions, filters, inference, quality, rankings, sampling, wide
+from .operators import (aggregates, catalog, distributions, filters, geo, inference, pages, quality,
+                        rankings, sampling, wide)
 from .tables import Tables
 
 # Default parameters of the reports.
@@ -287,3 +288,94 @@ def compare_variance(spark: SparkSession, folder: str) -> DataFrame:
 def sample_per_state(spark: SparkSession, folder: str) -> DataFrame:
     """Up to twenty seeded random municipalities per state."""
     return sampling.sample_per_state(Tables(spark, folder).catalog, 20, SEED)
+
+
+# -- catalog, map and pages -----------------------------------------------------
+
+PLAN_YEAR = 2021
+PLAN_START_MONTH = "JULIO"
+RESUME_ESTADO = "SABINAS"
+
+
+def catalog_flatten(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalog as ordered (state, municipality, division) triples."""
+    return catalog.catalog_flatten(Tables(spark, folder).catalog)
+
+
+def division_representatives(spark: SparkSession, folder: str) -> DataFrame:
+    """First municipality of each division in each state."""
+    return catalog.division_representatives(Tables(spark, folder).catalog)
+
+
+def non_modal_municipalities(spark: SparkSession, folder: str) -> DataFrame:
+    """Municipalities whose division list differs from their state's most common list."""
+    return catalog.non_modal_municipalities(Tables(spark, folder).catalog)
+
+
+def collection_grid(spark: SparkSession, folder: str) -> DataFrame:
+    """Pages a full load of the plan year expects."""
+    return catalog.collection_grid(Tables(spark, folder).catalog, PLAN_YEAR)
+
+
+def collection_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """Pages a load of the plan year from JULIO must fetch."""
+    return catalog.collection_plan(Tables(spark, folder).catalog, PLAN_YEAR, PLAN_START_MONTH)
+
+
+def sampled_collection_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """Pages of a sampled load of ENERO of the plan year."""
+    return catalog.sampled_collection_plan(Tables(spark, folder).catalog, PLAN_YEAR, "ENERO", 20, SEED)
+
+
+def resume_from_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalog from SABINAS on."""
+    return catalog.resume_from_state(Tables(spark, folder).catalog, RESUME_ESTADO)
+
+
+def normalize_state_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Map feature names turned into tariff state names."""
+    return geo.normalize_state_names(Tables(spark, folder).shapes)
+
+
+def state_geometry_join(spark: SparkSession, folder: str) -> DataFrame:
+    """State-month mean base price with each state's map shape."""
+    t = Tables(spark, folder)
+    return geo.state_geometry_join(t.energy, t.demand, t.locations, t.shapes, "base")
+
+
+def layout_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """Pages with their year's form element ids."""
+    t = Tables(spark, folder)
+    return pages.layout_lookup(t.pages, t.layouts)
+
+
+def dropdown_options(spark: SparkSession, folder: str) -> DataFrame:
+    """Options of the state dropdown of each saved page."""
+    t = Tables(spark, folder)
+    return pages.dropdown_options(t.pages, t.layouts, "estado")
+
+
+def page_table_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of class-table tables of each saved page."""
+    return pages.page_table_count(Tables(spark, folder).pages)
+
+
+def page_table_select(spark: SparkSession, folder: str) -> DataFrame:
+    """Price tables picked from each saved page."""
+    return pages.page_table_select(Tables(spark, folder).pages)
+
+
+def extract_energy_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Energy price texts of each selected table."""
+    return pages.extract_energy_rates(Tables(spark, folder).pages)
+
+
+def extract_demand_charges(spark: SparkSession, folder: str) -> DataFrame:
+    """Demand charge texts of each selected table."""
+    return pages.extract_demand_charges(Tables(spark, folder).pages)
+
+
+def page_to_facts(spark: SparkSession, folder: str) -> DataFrame:
+    """Energy and demand records of each saved page (rejected records left out)."""
+    facts, _ = pages.page_to_facts(Tables(spark, folder).pages)
+    return facts
