@@ -14,6 +14,10 @@ from pyspark.sql import functions as F
 
 from .operators import (aggregates, catalog, distributions, filters, geo, inference, pages, quality,
                         rankings, sampling, wide)
+from .functions import formatting
+from .plans import ingest, prepare
+from .session import fresh_path
+from .sources import csv
 from .tables import Tables
 
 # Default parameters of the reports.
@@ -379,3 +383,59 @@ def page_to_facts(spark: SparkSession, folder: str) -> DataFrame:
     """Energy and demand records of each saved page (rejected records left out)."""
     facts, _ = pages.page_to_facts(Tables(spark, folder).pages)
     return facts
+
+
+# -- pipelines ---------------------------------------------------------------------
+
+INGEST_YEAR = 2024
+INGEST_START_MONTH = "JULIO"
+
+
+def format_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Overall price statistics as two-decimal display labels."""
+    return formatting.format_stats(aggregates.summary_stats(*_facts(spark, folder)))
+
+
+def annual_prepare(spark: SparkSession, folder: str) -> DataFrame:
+    """The analysis year's wide table, written (nulls reported) and read back."""
+    path = fresh_path(spark, "wide")
+    prepare.annual_prepare(*_facts(spark, folder), path, ANALYSIS_YEAR)
+    return prepare.read_prepared(spark, path, ANALYSIS_YEAR)
+
+
+def csv_sink(spark: SparkSession, folder: str) -> DataFrame:
+    """The analysis year's wide table written twice as CSV to one folder and read back."""
+    rows = prepare.distinct_wide_rows(*_facts(spark, folder), ANALYSIS_YEAR)
+    path = fresh_path(spark, "wide-csv")
+    csv.csv_sink(rows, path)
+    csv.csv_sink(rows, path)
+    back = csv.csv_scan(spark, path, prepare.WIDE_SCHEMA, multi_line=True)
+    return back.select("id_tarifa", "id_infraestructura", "id_region", "anio_x", "mes_x", "base",
+                       "distribucion", "estado", "municipio", "division")
+
+
+def stack_years(spark: SparkSession, folder: str) -> DataFrame:
+    """Every year's wide table stacked into one, written and read back."""
+    e, d, loc = _facts(spark, folder)
+    path = fresh_path(spark, "wide-all")
+    prepare.annual_prepare(e, d, loc, path)
+    table = prepare.read_prepared(spark, path)
+    years = sorted(r[0] for r in e.select("anio").distinct().collect())
+    stacked = prepare.stack_years([table.where(F.col("anio_x") == y) for y in years])
+    out = fresh_path(spark, "wide-stacked")
+    stacked.write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
+def upsert_locations(spark: SparkSession, folder: str) -> DataFrame:
+    """The location dimension with the unseen places of the saved pages added."""
+    t = Tables(spark, folder)
+    return ingest.upsert_locations(t.locations, t.pages)
+
+
+def ingest_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Saved pages of 2024 from JULIO loaded into the dimension and fact tables."""
+    t = Tables(spark, folder)
+    loaded = ingest.ingest_pages(t.pages, t.catalog, t.locations, INGEST_YEAR, INGEST_START_MONTH,
+                                 fresh_path(spark, "ingest"))
+    return spark.read.parquet(loaded.records).select(*pages.FACT_COLUMNS, "id_region")

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..tables import MEASURES
+from ..functions.formatting import format_stats_sql
 from . import wide
 
 
@@ -119,3 +120,5 @@ SELECT division, count(*) AS n_locations FROM locations GROUP BY division
 SCATTER_PAIRS_SQL = "WITH monthly AS (" + DIVISION_MONTHLY_MEANS_SQL + ")\n" + "\nUNION ALL\n".join(
     f"SELECT '{a}_{b}' AS pair, anio, mes, division, {a} AS x, {b} AS y FROM monthly"
     for a, b in SCATTER_PAIRS)
+
+FORMAT_STATS_SQL = format_stats_sql(SUMMARY_STATS_SQL)
