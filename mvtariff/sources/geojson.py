@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..functions.jsontext import compact_json
+
 # Geometry and the name are read as raw JSON text: the name may be a list or a
 # bare string, and the geometry is passed on untouched.
 FEATURE_COLLECTION = T.StructType([
@@ -26,5 +28,6 @@ def geojson_scan(spark: SparkSession, path: str) -> DataFrame:
     features = doc.select(F.posexplode("features").alias("p", "f"))
     raw = F.col("f.properties.sta_name")
     name = F.when(F.ltrim(raw).startswith("["), F.get_json_object(raw, "$[0]")).otherwise(raw)
+    compact = compact_json(F.col("f.geometry"))
     return features.select((F.col("p") + 1).cast("int").alias("feature_pos"), name.alias("name"),
-                           F.col("f.geometry").alias("geometry"))
+                           compact.alias("geometry"))
