@@ -191,8 +191,13 @@ def box_summary(energy: DataFrame, demand: DataFrame, locations: DataFrame, year
 # -- histograms and density -------------------------------------------------------
 
 def attach(df: DataFrame, one_row: DataFrame) -> DataFrame:
-    """Add the columns of a one-row aggregate to every row of ``df`` (a broadcast scalar)."""
-    return df.crossJoin(F.broadcast(one_row))
+    """Add the columns of a one-row aggregate to every row of ``df``.
+
+    Each column becomes a scalar subquery; Spark merges the subqueries over
+    the same aggregate into one and evaluates it once, before ``df`` is read,
+    so no join is planned.  An empty aggregate gives nulls.
+    """
+    return df.select("*", *[one_row.select(c).scalar().alias(c) for c in one_row.columns])
 
 
 def histogram_from(values: DataFrame, bins: int = BINS) -> DataFrame:
