@@ -13,8 +13,9 @@ def shared_dir(spark: SparkSession) -> str:
 
     Jobs that must cut lineage or hand a table from one step to the next write
     below this folder, which every executor can reach.  When the session names
-    none (a local run), a private folder is created and registered as the
-    checkpoint directory, so later calls agree on it.
+    none, a local-mode session gets a private folder, registered as the
+    checkpoint directory so later calls agree on it; any other session must
+    name a shared folder, since a machine-local one is invisible to executors.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -23,8 +24,10 @@ def shared_dir(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         sc.setCheckpointDir(configured)
-    else:
+    elif sc.master.startswith("local"):
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="mvtariff-"))
+    else:
+        raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
     return sc.getCheckpointDir()
 
 

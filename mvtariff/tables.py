@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # The five prices: energy rates in $/kWh, then demand charges in $/kW.
@@ -66,8 +67,18 @@ TABLES = (
 
 
 def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one table, stored as ``<folder>/<name>.parquet``."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    """Read one table, stored as ``<folder>/<name>.parquet``.
+
+    Load times may be stored without a time zone; they are read as Spark
+    timestamps (wall-clock values in the session time zone), the type every
+    schema of this package declares, so tables from different writers union.
+    """
+    df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    if not any(isinstance(f.dataType, T.TimestampNTZType) for f in df.schema.fields):
+        return df
+    return df.select(*[F.col(f.name).cast(T.TimestampType()).alias(f.name)
+                       if isinstance(f.dataType, T.TimestampNTZType) else F.col(f.name)
+                       for f in df.schema.fields])
 
 
 class Tables:
