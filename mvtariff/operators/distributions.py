@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from ..tables import DEMAND_MEASURES, ENERGY_MEASURES, MEASURES
 from . import wide
+from .aggregates import DIVISION_MONTHLY_MEANS_SQL
 
 BUCKETS = 64
 BINS = 50
@@ -454,13 +455,18 @@ SELECT point, gx AS x, sum(c * exp(-0.5 * ((gx - x) / h) * ((gx - x) / h))) / (n
 FROM g, vc, s GROUP BY point, gx, n, h
 """
 
-CORRELATION_MATRIX_SQL = _WIDE_2021 + "p AS (" + "\n UNION ALL ".join(
+_PAIRS_SQL = "p AS (" + "\n UNION ALL ".join(
     f"SELECT '{a}' AS measure_a, '{b}' AS measure_b, "
     f"CASE WHEN count({a} * {b}) >= 2 AND min(CASE WHEN {b} IS NOT NULL THEN {a} END) "
     f"< max(CASE WHEN {b} IS NOT NULL THEN {a} END) AND min(CASE WHEN {a} IS NOT NULL THEN {b} END) "
     f"< max(CASE WHEN {a} IS NOT NULL THEN {b} END) THEN corr({a}::DOUBLE, {b}::DOUBLE) END AS r FROM wide"
     for a in MEASURES for b in MEASURES) + ")\nSELECT * FROM p"
 
+CORRELATION_MATRIX_SQL = _WIDE_2021 + _PAIRS_SQL
+
+# The same matrix over the monthly division means of all years.
+CORRELATION_MATRIX_MONTHLY_SQL = "WITH wide AS (" + DIVISION_MONTHLY_MEANS_SQL + "),\n" + _PAIRS_SQL
+
 CORRELATION_STRENGTH_SQL = CORRELATION_MATRIX_SQL.replace(
     "\nSELECT * FROM p", """
 SELECT measure_a, measure_b, r, round(r, 2) AS r_rounded,

@@ -48,6 +48,7 @@ REFERENCE_SQL = {
     "kernel_density": distributions.KERNEL_DENSITY_SQL,
     "correlation_matrix": distributions.CORRELATION_MATRIX_SQL,
     "correlation_strength": distributions.CORRELATION_STRENGTH_SQL,
+    "correlation_matrix_monthly": distributions.CORRELATION_MATRIX_MONTHLY_SQL,
     "catalog_flatten": catalog.CATALOG_FLATTEN_SQL,
     "division_representatives": catalog.DIVISION_REPRESENTATIVES_SQL,
     "non_modal_municipalities": catalog.NON_MODAL_MUNICIPALITIES_SQL,
