@@ -8,7 +8,7 @@ probabilities call Apache Commons Math, which ships with Spark, through
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # AS 241 (PPND16) coefficients, highest power first, for the central region
@@ -46,13 +46,8 @@ def poly(x: Column, coefficients) -> Column:
     return horner(x, tuple(reversed(coefficients)))
 
 
-def norm_ppf(p: Column) -> Column:
-    """Inverse standard normal CDF (AS 241); NULL outside (0, 1)."""
-    p = p.cast("double")
-    q = p - F.lit(0.5)
-    r_central = F.lit(0.180625) - q * q
+def _ppf(p: Column, q: Column, r_central: Column, r_tail: Column) -> Column:
     central = q * horner(r_central, _A) / horner(r_central, _B)
-    r_tail = F.sqrt(-F.log(F.least(p, F.lit(1.0) - p)))
     mid = horner(r_tail - F.lit(1.6), _C) / horner(r_tail - F.lit(1.6), _D)
     far = horner(r_tail - F.lit(5.0), _E) / horner(r_tail - F.lit(5.0), _F)
     tail = F.when(r_tail <= 5.0, mid).otherwise(far)
@@ -61,6 +56,37 @@ def norm_ppf(p: Column) -> Column:
     return F.when((p > 0) & (p < 1), value)
 
 
+def _ppf_parts(p: Column) -> tuple[Column, Column, Column]:
+    q = p - F.lit(0.5)
+    return q, F.lit(0.180625) - q * q, F.sqrt(-F.log(F.least(p, F.lit(1.0) - p)))
+
+
+def norm_ppf(p: Column) -> Column:
+    """Inverse standard normal CDF (AS 241); NULL outside (0, 1).
+
+    A single expression, for a few rows; over many rows use :func:`with_norm_ppf`.
+    """
+    p = p.cast("double")
+    return _ppf(p, *_ppf_parts(p))
+
+
+_PARTS = ("__ppf_p", "__ppf_q", "__ppf_rc", "__ppf_rt")
+
+
+def with_norm_ppf(df: DataFrame, p: Column, name: str) -> DataFrame:
+    """``df`` with a column ``name`` holding the inverse normal CDF of ``p``.
+
+    The argument and the polynomial variables are projected first, so each
+    polynomial step reads a column instead of repeating the expression it
+    stands for; one inline expression would grow with every step and fall out
+    of whole-stage code generation, which is an order of magnitude slower.
+    """
+    staged = df.withColumn(_PARTS[0], p.cast("double"))
+    parts = _ppf_parts(F.col(_PARTS[0]))
+    staged = staged.select("*", *[c.alias(n) for c, n in zip(parts, _PARTS[1:])])
+    return staged.withColumn(name, _ppf(*[F.col(n) for n in _PARTS])).drop(*_PARTS)
+
+
 def _reflect_double(cls: str, method: str, *args: Column) -> Column:
     return F.reflect(F.lit(cls), F.lit(method), *[a.cast("double") for a in args]).cast("double")
 

@@ -100,7 +100,7 @@ def iqr_fences_from(values: DataFrame) -> DataFrame:
 
 def iqr_fences(energy: DataFrame, demand: DataFrame, locations: DataFrame, year: int) -> DataFrame:
     """Quartiles and 1.5 IQR fences of each price; all five prices present."""
-    values = wide.weighted_values(energy, demand, locations, year)
+    values = wide.staged_values(energy, demand, locations, year)
     fences = iqr_fences_from(values)
     measures = wide.measure_frame(energy.sparkSession)
     return measures.join(fences, "measure", "left").select(
@@ -114,7 +114,7 @@ def _outside(value: Column) -> Column:
 
 def outlier_counts(energy: DataFrame, demand: DataFrame, locations: DataFrame, year: int) -> DataFrame:
     """Wide rows outside each price's fences; zero for a price without outliers."""
-    values = wide.weighted_values(energy, demand, locations, year)
+    values = wide.staged_values(energy, demand, locations, year)
     fences = iqr_fences_from(values).select("measure", "lower", "upper")
     counts = values.join(F.broadcast(fences), "measure") \
         .groupBy("measure").agg(F.sum(F.when(_outside(F.col("value")), F.col("cnt"))).alias("c"))
@@ -142,7 +142,7 @@ def outlier_rows(energy: DataFrame, demand: DataFrame, locations: DataFrame, yea
     """
     e = wide.for_year(energy, year)
     d = wide.for_year(demand, year)
-    values = wide.weighted_values(energy, demand, locations, year)
+    values = wide.staged_values(energy, demand, locations, year)
     fences = iqr_fences_from(values).select("measure", "lower", "upper")
     loc = locations.select("id_region", "estado", "division")
     e_out = _outlier_side_rows(e, ENERGY_MEASURES, fences) \
@@ -157,7 +157,7 @@ def outliers_by_state(energy: DataFrame, demand: DataFrame, locations: DataFrame
     """Outlying wide rows per (price, state), ranked within each price by count."""
     e = wide.for_year(energy, year)
     d = wide.for_year(demand, year)
-    values = wide.weighted_values(energy, demand, locations, year)
+    values = wide.staged_values(energy, demand, locations, year)
     fences = iqr_fences_from(values).select("measure", "lower", "upper")
     d_rows = d.groupBy(*wide.KEY).agg(F.count(F.lit(1)).alias("w"))
     e_rows = e.groupBy(*wide.KEY).agg(F.count(F.lit(1)).alias("w"))
@@ -172,7 +172,7 @@ def outliers_by_state(energy: DataFrame, demand: DataFrame, locations: DataFrame
 
 def box_summary(energy: DataFrame, demand: DataFrame, locations: DataFrame, year: int) -> DataFrame:
     """Quartiles, median, whiskers (extreme values inside the fences) and outlier count per price."""
-    values = wide.weighted_values(energy, demand, locations, year)
+    values = wide.staged_values(energy, demand, locations, year)
     ranked, totals = ranked_values(values)
     q = quantiles(ranked, totals, {"q1": 0.25, "median": 0.5, "q3": 0.75})
     iqr = F.col("q3") - F.col("q1")
@@ -222,12 +222,12 @@ def histogram_from(values: DataFrame, bins: int = BINS) -> DataFrame:
 def histogram(energy: DataFrame, demand: DataFrame, locations: DataFrame, year: int,
               bins: int = BINS) -> DataFrame:
     """Fifty equal-width bins per price over the wide rows."""
-    return histogram_from(wide.weighted_values(energy, demand, locations, year), bins)
+    return histogram_from(wide.staged_values(energy, demand, locations, year), bins)
 
 
 def log_base_values(energy: DataFrame, demand: DataFrame, locations: DataFrame, year: int) -> DataFrame:
     """Weighted values of ln(1 + base) over the wide rows."""
-    return wide.weighted_values(energy, demand, locations, year, measures=("base",), transform=F.log1p)
+    return wide.staged_values(energy, demand, locations, year, measures=("base",), transform=F.log1p)
 
 
 def log_density_histogram(energy: DataFrame, demand: DataFrame, locations: DataFrame, year: int,

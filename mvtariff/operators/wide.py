@@ -24,6 +24,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..session import shared_dir
 from ..tables import DEMAND_MEASURES, ENERGY_MEASURES, MEASURES
 
 KEY = ["id_region", "anio"]
@@ -218,6 +219,19 @@ def weighted_values(energy: DataFrame, demand: DataFrame, locations: DataFrame,
     return values.groupBy("measure", "value").agg(F.sum("w").alias("cnt"))
 
 
+def staged_values(energy: DataFrame, demand: DataFrame, locations: DataFrame,
+                  year: int | None = None, measures=MEASURES, transform=None) -> DataFrame:
+    """:func:`weighted_values`, computed once and checkpointed to the cluster's shared folder.
+
+    Quantile, outlier, histogram and density reports read the weighted values
+    several times (split points, ranks, fences, counts).  Staging them means
+    the fact tables are scanned and paired once; every later step reads the
+    small table of distinct values, and a lost executor recomputes only from it.
+    """
+    shared_dir(energy.sparkSession)
+    return weighted_values(energy, demand, locations, year, measures, transform).checkpoint(eager=True)
+
+
 def measure_frame(spark, measures=MEASURES) -> DataFrame:
     """One row per measure name, in the given order, with its position."""
     rows = F.array(*[F.struct(F.lit(i + 1).alias("measure_pos"), F.lit(m).alias("measure"))
