@@ -300,6 +300,37 @@ def _same_side_pair_sums(rows: DataFrame, pairs, weight: Column) -> DataFrame:
     return one.select(F.inline(F.array(*structs)))
 
 
+def _weighted_pair_sums(rows: DataFrame, weights: DataFrame, pairs) -> DataFrame:
+    """:func:`_same_side_pair_sums` of fact rows, each weighted by its key's ``w``.
+
+    The pairwise sums are first taken per (id_region, anio), partially on each
+    partition, and only those per-key sums meet the weights; a location holding
+    a large share of the rows is then a few rows in the join.
+    """
+    aggs = []
+    for i, (a, b) in enumerate(pairs):
+        x, y = F.col(a).cast("double"), F.col(b).cast("double")
+        both = x.isNotNull() & y.isNotNull()
+        one = F.when(both, F.lit(1.0))
+        aggs += [F.sum(one).alias(f"p{i}_n"), F.sum(one * x).alias(f"p{i}_sa"), F.sum(one * y).alias(f"p{i}_sb"),
+                 F.sum(one * x * x).alias(f"p{i}_saa"), F.sum(one * y * y).alias(f"p{i}_sbb"),
+                 F.sum(one * x * y).alias(f"p{i}_sab"),
+                 F.min(F.when(both, x)).alias(f"p{i}_min_a"), F.max(F.when(both, x)).alias(f"p{i}_max_a"),
+                 F.min(F.when(both, y)).alias(f"p{i}_min_b"), F.max(F.when(both, y)).alias(f"p{i}_max_b")]
+    keyed = rows.groupBy(*wide.KEY).agg(*aggs).join(weights, wide.KEY)
+    w = F.col("w").cast("double")
+    totals = []
+    for i in range(len(pairs)):
+        totals += [F.sum(F.col(f"p{i}_{st}") * w).alias(f"p{i}_{st}") for st in ("n", "sa", "sb", "saa", "sbb", "sab")]
+        totals += [F.min(f"p{i}_min_a").alias(f"p{i}_min_a"), F.max(f"p{i}_max_a").alias(f"p{i}_max_a"),
+                   F.min(f"p{i}_min_b").alias(f"p{i}_min_b"), F.max(f"p{i}_max_b").alias(f"p{i}_max_b")]
+    one_row = keyed.agg(*totals)
+    structs = [F.struct(F.lit(a).alias("measure_a"), F.lit(b).alias("measure_b"),
+                        *[F.col(f"p{i}_{s}").alias(s) for s in _PAIR_STATS])
+               for i, (a, b) in enumerate(pairs)]
+    return one_row.select(F.inline(F.array(*structs)))
+
+
 def _cross_pair_sums(energy_keyed: DataFrame, demand_keyed: DataFrame, pairs) -> DataFrame:
     """Sums over the energy x demand product of each key, from per-key sums of each side."""
     def side(df: DataFrame, cols) -> DataFrame:
@@ -368,8 +399,8 @@ def correlation_matrix(energy: DataFrame, demand: DataFrame, locations: DataFram
     e_loc = e.join(loc_ids, "id_region")
     d_rows = d.groupBy(*wide.KEY).agg(F.count(F.lit(1)).alias("w"))
     e_rows = e_loc.groupBy(*wide.KEY).agg(F.count(F.lit(1)).alias("w"))
-    ee = _same_side_pair_sums(e_loc.join(d_rows, wide.KEY), _unordered_pairs(list(ENERGY_MEASURES)), F.col("w"))
-    dd = _same_side_pair_sums(d.join(e_rows, wide.KEY), _unordered_pairs(list(DEMAND_MEASURES)), F.col("w"))
+    ee = _weighted_pair_sums(e_loc, d_rows, _unordered_pairs(list(ENERGY_MEASURES)))
+    dd = _weighted_pair_sums(d, e_rows, _unordered_pairs(list(DEMAND_MEASURES)))
     cross = _cross_pair_sums(e_loc, d, [(a, b) for a in ENERGY_MEASURES for b in DEMAND_MEASURES])
     return _r_from_sums(reduce(DataFrame.unionByName, [ee, dd, cross]))
 

@@ -29,21 +29,13 @@ def null_counts(energy: DataFrame, demand: DataFrame, locations: DataFrame,
     """NULL count of every column of the wide rows, without materialising them.
 
     An energy or location value is repeated once per demand partner, and a
-    demand value once per energy partner, so each side's null indicators are
-    weighted by the other side's row count per (id_region, anio).
+    demand value once per energy partner.  Each side's null indicators are
+    first counted per (id_region, anio), partially on each partition, and
+    those counts are weighted by the other side's row count for the key.
     """
     e = wide.for_year(energy, year)
     d = wide.for_year(demand, year)
     loc = locations.select("id_region", "estado", "municipio", "division")
-    d_rows = d.groupBy(*wide.KEY).agg(F.count(F.lit(1)).alias("w"))
-    e_side = e.join(d_rows, wide.KEY, "inner").join(loc, "id_region", "inner")
-    e_rows = e.join(loc.select("id_region"), "id_region", "inner") \
-        .groupBy(*wide.KEY).agg(F.count(F.lit(1)).alias("w"))
-    d_side = d.join(e_rows, wide.KEY, "inner")
-
-    def counted(source_col: str) -> Column:
-        return F.coalesce(F.sum(F.when(F.col(source_col).isNull(), F.col("w"))), F.lit(0)).cast("long")
-
     energy_cols = [("id_tarifa", "id_tarifa"), ("id_region", "id_region"), ("anio_x", "anio"),
                    ("mes_x", "mes"), ("base", "base"), ("intermedia", "intermedia"),
                    ("punta", "punta"), ("loaded_at_x", "loaded_at")]
@@ -52,13 +44,30 @@ def null_counts(energy: DataFrame, demand: DataFrame, locations: DataFrame,
                    ("loaded_at_y", "loaded_at")]
     location_cols = [("estado", "estado"), ("municipio", "municipio"), ("division", "division")]
 
-    def unpivoted(side: DataFrame, cols) -> DataFrame:
-        counts = side.agg(*[counted(src).alias(out) for out, src in cols])
-        rows = [F.struct(F.lit(out).alias("column_name"), F.col(out).alias("null_count"))
-                for out, _ in cols]
+    def per_key(side: DataFrame, cols) -> DataFrame:
+        return side.groupBy(*wide.KEY).agg(
+            F.count(F.lit(1)).alias("_rows"),
+            *[F.count_if(F.col(src).isNull()).alias(f"_null_{out}") for out, src in cols])
+
+    d_rows = d.groupBy(*wide.KEY).agg(F.count(F.lit(1)).alias("w"))
+    e_side = per_key(e, energy_cols).join(d_rows, wide.KEY, "inner").join(loc, "id_region", "inner")
+    e_rows = e.join(loc.select("id_region"), "id_region", "inner") \
+        .groupBy(*wide.KEY).agg(F.count(F.lit(1)).alias("w"))
+    d_side = per_key(d, demand_cols).join(e_rows, wide.KEY, "inner")
+
+    def total(weighted: Column) -> Column:
+        return F.coalesce(F.sum(weighted), F.lit(0)).cast("long")
+
+    def unpivoted(counts: DataFrame, names) -> DataFrame:
+        rows = [F.struct(F.lit(out).alias("column_name"), F.col(out).alias("null_count")) for out in names]
         return counts.select(F.inline(F.array(*rows)))
 
-    return unpivoted(e_side, energy_cols + location_cols).unionByName(unpivoted(d_side, demand_cols))
+    e_counts = e_side.agg(
+        *[total(F.col(f"_null_{out}") * F.col("w")).alias(out) for out, _ in energy_cols],
+        *[total(F.when(F.col(src).isNull(), F.col("_rows") * F.col("w"))).alias(out) for out, src in location_cols])
+    d_counts = d_side.agg(*[total(F.col(f"_null_{out}") * F.col("w")).alias(out) for out, _ in demand_cols])
+    return unpivoted(e_counts, [c for c, _ in energy_cols + location_cols]) \
+        .unionByName(unpivoted(d_counts, [c for c, _ in demand_cols]))
 
 
 def rows_with_nulls(facts: DataFrame, table: str = "demand_charges") -> DataFrame:

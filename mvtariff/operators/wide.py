@@ -35,8 +35,8 @@ WIDE_COLUMNS = [
     "estado", "municipio", "division",
 ]
 
-# Weights are cast to decimal(16,0) so that price * price * weight keeps all
-# eight decimals in a decimal(38,8) (Spark widens a product to p1 + p2 + 1).
+# Row-count weights as decimals, so weighted price sums stay exact decimals
+# (a weighted sum of squares keeps six of its eight decimals).
 _WEIGHT = "decimal(16,0)"
 
 
@@ -101,17 +101,39 @@ def demand_by_key(demand: DataFrame, year: int | None = None) -> DataFrame:
     return for_year(demand, year).groupBy(*KEY).agg(*aggs)
 
 
+def energy_by_month(energy: DataFrame, year: int | None = None) -> DataFrame:
+    """One row per (id_region, anio, mes): energy row count and per-price sufficient statistics.
+
+    The aggregation is partial on each partition before its shuffle, so a
+    location holding a large share of the rows (repeated loads) arrives as a
+    handful of rows instead of all of them.
+    """
+    aggs = [F.count(F.lit(1)).alias("e_rows")]
+    for m in ENERGY_MEASURES:
+        c = F.col(m)
+        aggs += [
+            F.count(c).alias(f"{m}__n"),
+            F.sum(c).alias(f"{m}__s"),
+            F.sum(c * c).alias(f"{m}__q"),
+            F.max(c).alias(f"{m}__max"),
+            F.min(c).alias(f"{m}__min"),
+        ]
+    return for_year(energy, year).groupBy(*KEY, "mes").agg(*aggs)
+
+
 def paired_energy(energy: DataFrame, demand: DataFrame, locations: DataFrame,
                   year: int | None = None) -> DataFrame:
-    """Energy rows that have at least one demand partner and a location.
+    """Energy statistics per location and month, for keys with a demand partner and a location.
 
-    Each row stands for ``d_rows`` wide rows and carries the demand side's
-    sums, so any aggregate over wide rows grouped by energy or location
-    columns can be computed from these rows alone.
+    Each row stands for ``e_rows * d_rows`` wide rows: the energy side's sums
+    count once per demand row of the location-year and the demand side's
+    sums once per energy row of the month.  Any aggregate over wide rows
+    grouped by ``anio``, ``mes`` or location columns is computed from these
+    rows alone (see :func:`moment_columns`).
     """
-    e = for_year(energy, year)
     loc = locations.select("id_region", "estado", "municipio", "division")
-    return e.join(demand_by_key(demand, year), KEY, "inner").join(loc, "id_region", "inner")
+    return energy_by_month(energy, year).join(demand_by_key(demand, year), KEY, "inner") \
+        .join(loc, "id_region", "inner")
 
 
 @dataclass(frozen=True)
@@ -126,20 +148,13 @@ class Moments:
 
 
 def _moment_aggs(m: str) -> Moments:
-    if m in ENERGY_MEASURES:
-        c = F.col(m)
-        w = F.col("d_rows")
-        return Moments(
-            n=F.sum(F.when(c.isNotNull(), w)),
-            s=F.sum(c * w.cast(_WEIGHT)),
-            q=F.sum(c * c * w.cast(_WEIGHT)),
-            max=F.max(c),
-            min=F.min(c),
-        )
+    # Each statistic of one side is repeated once per row of the other side.
+    other = F.col("d_rows") if m in ENERGY_MEASURES else F.col("e_rows")
+    w = other.cast(_WEIGHT)
     return Moments(
-        n=F.sum(F.col(f"{m}__n")),
-        s=F.sum(F.col(f"{m}__s")),
-        q=F.sum(F.col(f"{m}__q")),
+        n=F.sum(F.col(f"{m}__n") * other),
+        s=F.sum(F.col(f"{m}__s") * w),
+        q=F.sum(F.col(f"{m}__q") * w),
         max=F.max(F.col(f"{m}__max")),
         min=F.min(F.col(f"{m}__min")),
     )
@@ -183,14 +198,16 @@ def wide_group_stats(energy: DataFrame, demand: DataFrame, locations: DataFrame,
 # Weighted values: the multiset of one price over the wide rows
 # ---------------------------------------------------------------------------
 
-def _unpivot_values(df: DataFrame, measures, transform=None) -> DataFrame:
+def _values_by_key(df: DataFrame, measures, transform=None) -> DataFrame:
+    """``(id_region, anio, measure, value, c)``: how often each non-null value occurs per key."""
     structs = []
     for m in measures:
         v = F.col(m).cast("double")
         if transform is not None:
             v = transform(v)
         structs.append(F.struct(F.lit(m).alias("measure"), v.alias("value")))
-    return df.select(F.inline(F.array(*structs)), "w").where(F.col("value").isNotNull())
+    return df.select(*KEY, F.inline(F.array(*structs))).where(F.col("value").isNotNull()) \
+        .groupBy(*KEY, "measure", "value").agg(F.count(F.lit(1)).alias("c"))
 
 
 def weighted_values(energy: DataFrame, demand: DataFrame, locations: DataFrame,
@@ -200,7 +217,9 @@ def weighted_values(energy: DataFrame, demand: DataFrame, locations: DataFrame,
     An energy value is held by as many wide rows as its location-year has demand
     rows, and a demand value by as many as the location-year has energy rows
     (both counted with the location join).  ``transform`` maps the double value
-    first (for example ``log1p``).  Nulls are skipped.
+    first (for example ``log1p``).  Nulls are skipped.  Values are counted per
+    location-year before the weights are joined, so the join sees distinct
+    values, not fact rows.
     """
     e = for_year(energy, year)
     d = for_year(demand, year)
@@ -211,12 +230,12 @@ def weighted_values(energy: DataFrame, demand: DataFrame, locations: DataFrame,
     dm = [m for m in measures if m in DEMAND_MEASURES]
     if em:
         d_rows = d.groupBy(*KEY).agg(F.count(F.lit(1)).alias("w"))
-        parts.append(_unpivot_values(e_loc.join(d_rows, KEY, "inner"), em, transform))
+        parts.append(_values_by_key(e_loc, em, transform).join(d_rows, KEY, "inner"))
     if dm:
         e_rows = e_loc.groupBy(*KEY).agg(F.count(F.lit(1)).alias("w"))
-        parts.append(_unpivot_values(d.join(e_rows, KEY, "inner"), dm, transform))
+        parts.append(_values_by_key(d, dm, transform).join(e_rows, KEY, "inner"))
     values = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    return values.groupBy("measure", "value").agg(F.sum("w").alias("cnt"))
+    return values.groupBy("measure", "value").agg(F.sum(F.col("c") * F.col("w")).alias("cnt"))
 
 
 def staged_values(energy: DataFrame, demand: DataFrame, locations: DataFrame,
