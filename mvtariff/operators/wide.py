@@ -14,7 +14,8 @@ location (one key holding a large share of the rows) costs no more than its
 own rows, instead of the square of them.
 
 Sums of prices are taken on the stored ``decimal(10,4)`` values, so they are
-exact; only the final ratio is computed in double precision.
+exact and means are the exact sum over the count; sums of squares, which only
+feed variances, are doubles.
 """
 
 from __future__ import annotations
@@ -35,8 +36,10 @@ WIDE_COLUMNS = [
     "estado", "municipio", "division",
 ]
 
-# Row-count weights as decimals, so weighted price sums stay exact decimals
-# (a weighted sum of squares keeps six of its eight decimals).
+# Row-count weights as decimals, so weighted price sums (and so the means) stay
+# exact.  Sums of squares only feed variances, which are computed in double
+# precision anyway, so they are summed as doubles: decimal squares of
+# decimal(10,4) prices exceed a long and are several times slower.
 _WEIGHT = "decimal(16,0)"
 
 
@@ -94,7 +97,7 @@ def demand_by_key(demand: DataFrame, year: int | None = None) -> DataFrame:
         aggs += [
             F.count(c).alias(f"{m}__n"),
             F.sum(c).alias(f"{m}__s"),
-            F.sum(c * c).alias(f"{m}__q"),
+            F.sum(c.cast("double") * c.cast("double")).alias(f"{m}__q"),
             F.max(c).alias(f"{m}__max"),
             F.min(c).alias(f"{m}__min"),
         ]
@@ -114,7 +117,7 @@ def energy_by_month(energy: DataFrame, year: int | None = None) -> DataFrame:
         aggs += [
             F.count(c).alias(f"{m}__n"),
             F.sum(c).alias(f"{m}__s"),
-            F.sum(c * c).alias(f"{m}__q"),
+            F.sum(c.cast("double") * c.cast("double")).alias(f"{m}__q"),
             F.max(c).alias(f"{m}__max"),
             F.min(c).alias(f"{m}__min"),
         ]
@@ -154,7 +157,7 @@ def _moment_aggs(m: str) -> Moments:
     return Moments(
         n=F.sum(F.col(f"{m}__n") * other),
         s=F.sum(F.col(f"{m}__s") * w),
-        q=F.sum(F.col(f"{m}__q") * w),
+        q=F.sum(F.col(f"{m}__q") * other.cast("double")),
         max=F.max(F.col(f"{m}__max")),
         min=F.min(F.col(f"{m}__min")),
     )
