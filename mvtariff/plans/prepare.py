@@ -56,12 +56,21 @@ def annual_prepare(energy: DataFrame, demand: DataFrame, locations: DataFrame, p
                    year: int | None = None) -> Prepared:
     """Build, audit and write the wide table of ``year`` (every year when None).
 
-    The null report counts the joined rows before de-duplication.  The table
-    is partitioned by ``anio_x``; writing a year replaces only that year.
+    The null report counts the joined rows before de-duplication and is
+    written beside the table, under ``<path>/_null_counts`` (a folder that
+    readers of the table skip), partitioned by ``anio``.  The table is
+    partitioned by ``anio_x``; writing a year replaces only that year, in the
+    table and in the report.
     """
-    nulls = quality.null_counts(energy, demand, locations, year)
+    spark = energy.sparkSession
+    report = f"{path.rstrip('/')}/_null_counts"
+    nulls = quality.null_counts(energy, demand, locations, year) \
+        .select(F.lit(year).cast("int").alias("anio"), "column_name", "null_count")
+    overwrite_partitions(nulls, report, "anio")
     overwrite_partitions(distinct_wide_rows(energy, demand, locations, year), path, "anio_x")
-    return Prepared(path=path, null_counts=nulls)
+    written = spark.read.parquet(report)
+    written = written.where(F.col("anio").isNull()) if year is None else written.where(F.col("anio") == year)
+    return Prepared(path=path, null_counts=written.select("column_name", "null_count"))
 
 
 def read_prepared(spark: SparkSession, path: str, year: int | None = None) -> DataFrame:
