@@ -17,7 +17,7 @@ from .operators import (aggregates, catalog, distributions, filters, geo, infere
 from .functions import formatting
 from .plans import ingest, prepare
 from .session import fresh_path
-from .sources import csv
+from .sources import csv, warehouse
 from .tables import Tables
 
 # Default parameters of the reports.
@@ -438,3 +438,14 @@ def ingest_pages(spark: SparkSession, folder: str) -> DataFrame:
     loaded = ingest.ingest_pages(t.pages, t.catalog, t.locations, INGEST_YEAR, INGEST_START_MONTH,
                                  fresh_path(spark, "ingest"))
     return spark.read.parquet(loaded.records).select(*pages.FACT_COLUMNS, "id_region")
+
+
+def create_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """The tariff database created in a fresh folder, loaded with the tables, energy read back."""
+    t = Tables(spark, folder)
+    database = "tariffs_" + fresh_path(spark, "db").rsplit("-", 1)[1]
+    warehouse.create_tables(spark, database, fresh_path(spark, "warehouse"))
+    warehouse.append(t.locations, database, "locations")
+    warehouse.append(t.energy, database, "energy_rates")
+    warehouse.append(t.demand, database, "demand_charges")
+    return warehouse.read(spark, database, "energy_rates")

@@ -11,6 +11,7 @@ import pytest
 from mvtariff import jobs
 from mvtariff.operators import aggregates, catalog, distributions, filters, geo, pages, quality, rankings
 from mvtariff.plans import ingest, prepare
+from mvtariff.sources import warehouse
 from tests.compare import assert_same_rows, duckdb_rows
 
 REFERENCE_SQL = {
@@ -63,6 +64,7 @@ REFERENCE_SQL = {
     "csv_sink": prepare.CSV_SINK_SQL,
     "stack_years": prepare.STACK_YEARS_SQL,
     "upsert_locations": ingest.UPSERT_LOCATIONS_SQL,
+    "create_tables": warehouse.CREATE_TABLES_SQL,
 }
 
 SCALES = ("sf0.001", "odd")

@@ -170,3 +170,17 @@ def test_incremental_load_survives_restarts(spark, tmp_path):
     assert sorted(got.collect()) == sorted(batch.collect())
     assert sorted(incremental.incremental_rejects(spark, out).select("page_id", "kind").collect()) == \
         sorted(rejects.select("page_id", "kind").collect())
+
+
+def test_database_tables(spark, tmp_path):
+    from mvtariff.sources import warehouse
+    e, d, loc = _facts(spark)
+    warehouse.create_tables(spark, "tariffs_test", str(tmp_path / "db"))
+    warehouse.create_tables(spark, "tariffs_test", str(tmp_path / "db"))   # creating again changes nothing
+    warehouse.append(loc, "tariffs_test", "locations")
+    warehouse.append(e, "tariffs_test", "energy_rates")
+    warehouse.append(d, "tariffs_test", "demand_charges")
+    back = warehouse.read(spark, "tariffs_test", "energy_rates")
+    assert back.columns == e.columns and sorted(back.collect()) == sorted(e.collect())
+    assert spark.sql("SHOW PARTITIONS tariffs_test.energy_rates").count() == 2
+    assert warehouse.read(spark, "tariffs_test", "demand_charges").count() == 3
