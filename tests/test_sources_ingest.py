@@ -122,6 +122,17 @@ def test_upsert_locations_is_idempotent(spark):
     assert sorted(ingest.upsert_locations(once, incoming).collect()) == rows
 
 
+def test_upsert_locations_under_a_collation(spark):
+    loc = builders.locations(spark, [(1, "CIUDAD MÉXICO", "CENTRO", "SUR")])
+    incoming = spark.createDataFrame([("ciudad mexico", "Centro", "sur"), ("NORTE", "A", None), ("Norte", "a", None)],
+                                     "estado string, municipio string, division string")
+    exact = ingest.upsert_locations(loc, incoming)
+    assert exact.count() == 4
+    folded = ingest.upsert_locations(loc, incoming, collation="UNICODE_CI_AI").collect()
+    assert len(folded) == 2 and sorted(r["id_region"] for r in folded) == [1, 2]
+    assert {r["estado"].upper() for r in folded} == {"CIUDAD MÉXICO", "NORTE"}
+
+
 PAGE = page(price_table(standard_rows()))
 
 
