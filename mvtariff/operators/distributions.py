@@ -415,7 +415,7 @@ def correlation_strength(matrix: DataFrame) -> DataFrame:
                          sign.alias("sign"), strength.alias("strength"))
 
 
-# -- reference SQL ------------------------------------------------------------------
+# -- the same reports as DuckDB SQL -----------------------------------------------
 
 _WIDE_2021 = "WITH wide AS (" + wide.WIDE_ROWS_SQL + " WHERE e.anio = 2021),\n"
 _VALUES = "v AS (" + "\n UNION ALL ".join(

@@ -14,7 +14,7 @@ from mvtariff.plans import ingest, prepare
 from mvtariff.sources import warehouse
 from tests.compare import assert_same_rows, duckdb_rows
 
-REFERENCE_SQL = {
+REPORT_SQL = {
     "division_monthly_means": aggregates.DIVISION_MONTHLY_MEANS_SQL,
     "state_month_profile": aggregates.STATE_MONTH_PROFILE_SQL,
     "division_mean_of_means": aggregates.DIVISION_MEAN_OF_MEANS_SQL,
@@ -71,10 +71,10 @@ SCALES = ("sf0.001", "odd")
 
 
 @pytest.mark.parametrize("scale", SCALES)
-@pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
+@pytest.mark.parametrize("name", sorted(REPORT_SQL))
 def test_report_matches_sql(spark, data_dir, name, scale):
     folder = data_dir / scale
     if not folder.exists():
         pytest.skip(f"{folder} is absent")
     df = getattr(jobs, name)(spark, str(folder))
-    assert_same_rows(df.collect(), duckdb_rows(folder, REFERENCE_SQL[name]), df.columns)
+    assert_same_rows(df.collect(), duckdb_rows(folder, REPORT_SQL[name]), df.columns)
