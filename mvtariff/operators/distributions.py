@@ -15,7 +15,6 @@ value its rank range.  No task ever holds all values of a price.
 from __future__ import annotations
 
 import math
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -300,67 +299,67 @@ def _same_side_pair_sums(rows: DataFrame, pairs, weight: Column) -> DataFrame:
     return one.select(F.inline(F.array(*structs)))
 
 
-def _weighted_pair_sums(rows: DataFrame, weights: DataFrame, pairs) -> DataFrame:
-    """:func:`_same_side_pair_sums` of fact rows, each weighted by its key's ``w``.
-
-    The pairwise sums are first taken per (id_region, anio), partially on each
-    partition, and only those per-key sums meet the weights; a location holding
-    a large share of the rows is then a few rows in the join.
-    """
+def _pair_aggs(pairs, prefix: str) -> list[Column]:
+    """Per-group pairwise-complete sums of each pair of columns, named ``<prefix><i>_<stat>``."""
     aggs = []
     for i, (a, b) in enumerate(pairs):
         x, y = F.col(a).cast("double"), F.col(b).cast("double")
         both = x.isNotNull() & y.isNotNull()
         one = F.when(both, F.lit(1.0))
-        aggs += [F.sum(one).alias(f"p{i}_n"), F.sum(one * x).alias(f"p{i}_sa"), F.sum(one * y).alias(f"p{i}_sb"),
-                 F.sum(one * x * x).alias(f"p{i}_saa"), F.sum(one * y * y).alias(f"p{i}_sbb"),
-                 F.sum(one * x * y).alias(f"p{i}_sab"),
-                 F.min(F.when(both, x)).alias(f"p{i}_min_a"), F.max(F.when(both, x)).alias(f"p{i}_max_a"),
-                 F.min(F.when(both, y)).alias(f"p{i}_min_b"), F.max(F.when(both, y)).alias(f"p{i}_max_b")]
-    keyed = rows.groupBy(*wide.KEY).agg(*aggs).join(weights, wide.KEY)
-    w = F.col("w").cast("double")
-    totals = []
-    for i in range(len(pairs)):
-        totals += [F.sum(F.col(f"p{i}_{st}") * w).alias(f"p{i}_{st}") for st in ("n", "sa", "sb", "saa", "sbb", "sab")]
-        totals += [F.min(f"p{i}_min_a").alias(f"p{i}_min_a"), F.max(f"p{i}_max_a").alias(f"p{i}_max_a"),
-                   F.min(f"p{i}_min_b").alias(f"p{i}_min_b"), F.max(f"p{i}_max_b").alias(f"p{i}_max_b")]
-    one_row = keyed.agg(*totals)
-    structs = [F.struct(F.lit(a).alias("measure_a"), F.lit(b).alias("measure_b"),
-                        *[F.col(f"p{i}_{s}").alias(s) for s in _PAIR_STATS])
-               for i, (a, b) in enumerate(pairs)]
-    return one_row.select(F.inline(F.array(*structs)))
+        p = f"{prefix}{i}_"
+        aggs += [F.sum(one).alias(p + "n"), F.sum(one * x).alias(p + "sa"), F.sum(one * y).alias(p + "sb"),
+                 F.sum(one * x * x).alias(p + "saa"), F.sum(one * y * y).alias(p + "sbb"),
+                 F.sum(one * x * y).alias(p + "sab"),
+                 F.min(F.when(both, x)).alias(p + "min_a"), F.max(F.when(both, x)).alias(p + "max_a"),
+                 F.min(F.when(both, y)).alias(p + "min_b"), F.max(F.when(both, y)).alias(p + "max_b")]
+    return aggs
 
 
-def _cross_pair_sums(energy_keyed: DataFrame, demand_keyed: DataFrame, pairs) -> DataFrame:
-    """Sums over the energy x demand product of each key, from per-key sums of each side."""
-    def side(df: DataFrame, cols) -> DataFrame:
-        aggs = []
-        for c in cols:
-            x = F.col(c).cast("double")
-            aggs += [F.count(x).alias(f"{c}__n"), F.sum(x).alias(f"{c}__s"), F.sum(x * x).alias(f"{c}__q"),
-                     F.min(x).alias(f"{c}__min"), F.max(x).alias(f"{c}__max")]
-        return df.groupBy(*wide.KEY).agg(*aggs)
-
-    a_cols = sorted({a for a, _ in pairs})
-    b_cols = sorted({b for _, b in pairs})
-    keyed = side(energy_keyed, a_cols).join(side(demand_keyed, b_cols), wide.KEY)
+def _single_aggs(cols) -> list[Column]:
     aggs = []
+    for c in cols:
+        x = F.col(c).cast("double")
+        aggs += [F.count(x).alias(f"{c}__n"), F.sum(x).alias(f"{c}__s"), F.sum(x * x).alias(f"{c}__q"),
+                 F.min(x).alias(f"{c}__min"), F.max(x).alias(f"{c}__max")]
+    return aggs
+
+
+def _same_side_totals(pairs, prefix: str, other_rows: str) -> list[Column]:
+    """Totals over wide rows of same-side pairs: each key's sums repeat once per row of the other side."""
+    w = F.col(other_rows).cast("double")
+    out = []
+    for i in range(len(pairs)):
+        p = f"{prefix}{i}_"
+        out += [F.sum(F.col(p + st) * w).alias(p + st) for st in ("n", "sa", "sb", "saa", "sbb", "sab")]
+        out += [F.min(p + "min_a").alias(p + "min_a"), F.max(p + "max_a").alias(p + "max_a"),
+                F.min(p + "min_b").alias(p + "min_b"), F.max(p + "max_b").alias(p + "max_b")]
+    return out
+
+
+def _cross_totals(pairs, prefix: str) -> list[Column]:
+    """Totals over wide rows of energy-demand pairs: over a key's product, sum(a*b) = sum(a) * sum(b)."""
+    out = []
     for i, (a, b) in enumerate(pairs):
         na, nb = F.col(f"{a}__n").cast("double"), F.col(f"{b}__n").cast("double")
         present = (na > 0) & (nb > 0)
-        aggs += [F.sum(na * nb).alias(f"p{i}_n"),
-                 F.sum(F.col(f"{a}__s") * nb).alias(f"p{i}_sa"), F.sum(F.col(f"{b}__s") * na).alias(f"p{i}_sb"),
-                 F.sum(F.col(f"{a}__q") * nb).alias(f"p{i}_saa"), F.sum(F.col(f"{b}__q") * na).alias(f"p{i}_sbb"),
-                 F.sum(F.col(f"{a}__s") * F.col(f"{b}__s")).alias(f"p{i}_sab"),
-                 F.min(F.when(present, F.col(f"{a}__min"))).alias(f"p{i}_min_a"),
-                 F.max(F.when(present, F.col(f"{a}__max"))).alias(f"p{i}_max_a"),
-                 F.min(F.when(present, F.col(f"{b}__min"))).alias(f"p{i}_min_b"),
-                 F.max(F.when(present, F.col(f"{b}__max"))).alias(f"p{i}_max_b")]
-    one = keyed.agg(*aggs)
+        p = f"{prefix}{i}_"
+        out += [F.sum(na * nb).alias(p + "n"),
+                F.sum(F.col(f"{a}__s") * nb).alias(p + "sa"), F.sum(F.col(f"{b}__s") * na).alias(p + "sb"),
+                F.sum(F.col(f"{a}__q") * nb).alias(p + "saa"), F.sum(F.col(f"{b}__q") * na).alias(p + "sbb"),
+                F.sum(F.col(f"{a}__s") * F.col(f"{b}__s")).alias(p + "sab"),
+                F.min(F.when(present, F.col(f"{a}__min"))).alias(p + "min_a"),
+                F.max(F.when(present, F.col(f"{a}__max"))).alias(p + "max_a"),
+                F.min(F.when(present, F.col(f"{b}__min"))).alias(p + "min_b"),
+                F.max(F.when(present, F.col(f"{b}__max"))).alias(p + "max_b")]
+    return out
+
+
+def _pair_rows(one_row: DataFrame, groups) -> DataFrame:
+    """One row per pair from a one-row aggregate of ``(prefix, pairs)`` groups."""
     structs = [F.struct(F.lit(a).alias("measure_a"), F.lit(b).alias("measure_b"),
-                        *[F.col(f"p{i}_{s}").alias(s) for s in _PAIR_STATS])
-               for i, (a, b) in enumerate(pairs)]
-    return one.select(F.inline(F.array(*structs)))
+                        *[F.col(f"{prefix}{i}_{st}").alias(st) for st in _PAIR_STATS])
+               for prefix, pairs in groups for i, (a, b) in enumerate(pairs)]
+    return one_row.select(F.inline(F.array(*structs)))
 
 
 def _r_from_sums(sums: DataFrame) -> DataFrame:
@@ -389,20 +388,25 @@ def correlation_matrix_rows(rows: DataFrame, measures=MEASURES) -> DataFrame:
 def correlation_matrix(energy: DataFrame, demand: DataFrame, locations: DataFrame, year: int) -> DataFrame:
     """Pearson r of every ordered pair of prices over the wide rows of ``year`` (25 rows).
 
-    Energy-energy pairs come from energy rows weighted by their demand
-    partners, demand-demand pairs likewise, and energy-demand pairs from per
-    location-year sums: sum(a*b) over a key's product is sum(a) * sum(b).
+    Each fact table is reduced once to per-(id_region, anio) sums, partially
+    on each partition: pairwise sums of its own prices, single-price sums
+    and its row count.  The two per-key tables meet in one join, and every
+    total over the wide rows follows: a same-side sum repeats once per row of
+    the other side, and over a key's product sum(a*b) is sum(a) * sum(b).
     """
-    e = wide.for_year(energy, year)
+    e = wide.for_year(energy, year).join(locations.select("id_region"), "id_region")
     d = wide.for_year(demand, year)
-    loc_ids = locations.select("id_region")
-    e_loc = e.join(loc_ids, "id_region")
-    d_rows = d.groupBy(*wide.KEY).agg(F.count(F.lit(1)).alias("w"))
-    e_rows = e_loc.groupBy(*wide.KEY).agg(F.count(F.lit(1)).alias("w"))
-    ee = _weighted_pair_sums(e_loc, d_rows, _unordered_pairs(list(ENERGY_MEASURES)))
-    dd = _weighted_pair_sums(d, e_rows, _unordered_pairs(list(DEMAND_MEASURES)))
-    cross = _cross_pair_sums(e_loc, d, [(a, b) for a in ENERGY_MEASURES for b in DEMAND_MEASURES])
-    return _r_from_sums(reduce(DataFrame.unionByName, [ee, dd, cross]))
+    ee_pairs = _unordered_pairs(list(ENERGY_MEASURES))
+    dd_pairs = _unordered_pairs(list(DEMAND_MEASURES))
+    cross_pairs = [(a, b) for a in ENERGY_MEASURES for b in DEMAND_MEASURES]
+    e_keyed = e.groupBy(*wide.KEY).agg(F.count(F.lit(1)).alias("e_rows"), *_pair_aggs(ee_pairs, "ee"),
+                                       *_single_aggs(ENERGY_MEASURES))
+    d_keyed = d.groupBy(*wide.KEY).agg(F.count(F.lit(1)).alias("d_rows"), *_pair_aggs(dd_pairs, "dd"),
+                                       *_single_aggs(DEMAND_MEASURES))
+    totals = e_keyed.join(d_keyed, wide.KEY).agg(
+        *_same_side_totals(ee_pairs, "ee", "d_rows"), *_same_side_totals(dd_pairs, "dd", "e_rows"),
+        *_cross_totals(cross_pairs, "ed"))
+    return _r_from_sums(_pair_rows(totals, [("ee", ee_pairs), ("dd", dd_pairs), ("ed", cross_pairs)]))
 
 
 def correlation_strength(matrix: DataFrame) -> DataFrame:
