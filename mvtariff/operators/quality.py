@@ -49,11 +49,14 @@ def null_counts(energy: DataFrame, demand: DataFrame, locations: DataFrame,
             F.count(F.lit(1)).alias("_rows"),
             *[F.count_if(F.col(src).isNull()).alias(f"_null_{out}") for out, src in cols])
 
-    d_rows = d.groupBy(*wide.KEY).agg(F.count(F.lit(1)).alias("w"))
-    e_side = per_key(e, energy_cols).join(d_rows, wide.KEY, "inner").join(loc, "id_region", "inner")
-    e_rows = e.join(loc.select("id_region"), "id_region", "inner") \
-        .groupBy(*wide.KEY).agg(F.count(F.lit(1)).alias("w"))
-    d_side = per_key(d, demand_cols).join(e_rows, wide.KEY, "inner")
+    # Each fact table is aggregated once; its row counts are the other side's weights.
+    e_keyed = per_key(e, energy_cols)
+    d_keyed = per_key(d, demand_cols)
+    d_rows = d_keyed.select(*wide.KEY, F.col("_rows").alias("w"))
+    e_rows = e_keyed.join(loc.select("id_region"), "id_region", "inner") \
+        .select(*wide.KEY, F.col("_rows").alias("w"))
+    e_side = e_keyed.join(d_rows, wide.KEY, "inner").join(loc, "id_region", "inner")
+    d_side = d_keyed.drop("_rows").join(e_rows, wide.KEY, "inner")
 
     def total(weighted: Column) -> Column:
         return F.coalesce(F.sum(weighted), F.lit(0)).cast("long")
