@@ -7,11 +7,13 @@ to the location.  A location with twelve months on each side gives 144 rows.
 
 Materialising that product is only done where the pairs themselves are the
 result (:func:`join_facts`, :func:`wide_rows`).  Every statistic over wide rows
-is computed *factorised* instead: one side is pre-aggregated to one row per
-``(id_region, anio)`` and joined many-to-one onto the other side, carrying its
-row count as a weight.  The work is then linear in the fact rows, and a hot
-location (one key holding a large share of the rows) costs no more than its
-own rows, instead of the square of them.
+is computed *factorised* instead: the demand side is reduced to one row of
+sufficient statistics per ``(id_region, anio)``, the energy side to one per
+``(id_region, anio, mes)``, both partially on each partition before any
+shuffle, and the two meet many-to-one, each weighted by the other's row
+count.  The work is linear in the fact rows, and a hot location (one key
+holding a large share of the rows) reaches the join as a handful of rows,
+instead of costing the square of its rows.
 
 Sums of prices are taken on the stored ``decimal(10,4)`` values, so they are
 exact and means are the exact sum over the count; sums of squares, which only
@@ -180,7 +182,7 @@ def mean_of(m: str) -> Column:
 
 
 def var_of(m: str) -> Column:
-    """Sample variance (divisor n - 1) from exact sums; NULL with fewer than two values."""
+    """Sample variance (divisor n - 1) from the moment sums; NULL with fewer than two values."""
     n = F.col(f"{m}__n").cast("double")
     s = F.col(f"{m}__s").cast("double")
     q = F.col(f"{m}__q").cast("double")
