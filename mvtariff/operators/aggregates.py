@@ -1,7 +1,8 @@
 """Grouped price statistics over the wide rows.
 
-All of them run on :func:`wide.paired_energy` rows (energy rows carrying their
-demand partners' sums), so none materialises the energy x demand product.
+All of them run on :func:`wide.paired_energy` rows (energy sums per location
+and month carrying their demand partners' sums), so none materialises the
+energy x demand product.
 """
 
 from __future__ import annotations
