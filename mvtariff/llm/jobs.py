@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mvtariff.llm import decontamination, language, line_templates, mixing, near_duplicates
+from mvtariff.llm import decontamination, language, line_templates, mixing, near_duplicates, quality, secrets
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -35,3 +35,13 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """The training order of all documents: each source repeated to its target weight."""
     return mixing.mixed(_table(spark, folder, "documents")).select("doc_id", "source", "mix_pass", "mix_position")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its quality measures and the verdict on it and its host."""
+    return quality.quality_report(_table(spark, folder, "documents"))
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the places of passwords, keys and other secrets in it."""
+    return secrets.secret_report(_table(spark, folder, "documents"))
