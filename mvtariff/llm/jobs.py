@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mvtariff.llm import decontamination, language, line_templates, mixing, near_duplicates, quality, secrets
+from mvtariff.llm import decontamination, language, licences, line_templates, mixing, near_duplicates, quality, secrets
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -45,3 +45,8 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the places of passwords, keys and other secrets in it."""
     return secrets.secret_report(_table(spark, folder, "documents"))
+
+
+def document_licences(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the licence phrases and texts found in it."""
+    return licences.licence_report(_table(spark, folder, "documents"))
