@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mvtariff.llm import decontamination, language, licences, line_templates, mixing, near_duplicates, quality, secrets
+from mvtariff.llm import decontamination, language, licences, line_templates, main_text, mixing, near_duplicates, quality, secrets
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -50,3 +50,8 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
 def document_licences(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the licence phrases and texts found in it."""
     return licences.licence_report(_table(spark, folder, "documents"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every web page with its main text."""
+    return main_text.extracted(_table(spark, folder, "pages"))
