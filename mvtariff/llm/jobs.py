@@ -4,7 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mvtariff.llm import decontamination, language, licences, line_templates, main_text, mixing, near_duplicates, quality, secrets
+from mvtariff.llm import (
+    decontamination,
+    language,
+    licences,
+    likelihood,
+    line_templates,
+    main_text,
+    mixing,
+    near_duplicates,
+    quality,
+    secrets,
+)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -55,3 +66,8 @@ def document_licences(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Every web page with its main text."""
     return main_text.extracted(_table(spark, folder, "pages"))
+
+
+def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its probability under models of the corpus."""
+    return likelihood.likelihood_report(_table(spark, folder, "documents"))
