@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import lru_cache
 from zlib import crc32
 
 import numpy as np
@@ -30,14 +31,15 @@ SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 75
 PERMUTATIONS = 64
 BAND_ROWS = 4
-#: Pairs left in mixed buckets are compared all at once when there are at most
-#: this many for each document in those buckets.
-PAIRS_PER_MEMBER = 16
+#: Documents, and bytes of text, in a block that is compared as a whole.
+BLOCK_DOCUMENTS = 1024
+BLOCK_BYTES = 8_000_000
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _SLICE = 4096
 
 
+@lru_cache(maxsize=1)
 def _permutations() -> tuple[np.ndarray, np.ndarray]:
     draw = np.random.default_rng(20140501)
     factors = draw.integers(0, 2**31, PERMUTATIONS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -93,28 +95,24 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _shingle_set(text: bytes) -> set:
-    words = blank_separated(text)
-    if len(words) < SHINGLE_WORDS:
-        return {tuple(words)}
-    return set(zip(*(words[i:] for i in range(SHINGLE_WORDS))))
-
-
 def _confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Keep the pairs (a, b, text of a, text of b) whose full sets are similar enough."""
-    last_id, last_set = None, set()
+    last_id, last_set = None, np.empty(0, np.uint64)
     for batch in batches:
         keep = []
         for hub, text, hub_text in zip(batch.column(1).to_pylist(), as_bytes(batch.column(2)), as_bytes(batch.column(3))):
             if hub != last_id:
-                last_id, last_set = hub, _shingle_set(hub_text)
-            other = _shingle_set(text)
-            common = len(other & last_set)
+                last_id, last_set = hub, shingle_hashes(blank_separated(hub_text))
+            other = shingle_hashes(blank_separated(text))
+            common = len(np.intersect1d(other, last_set, assume_unique=True))
             keep.append(100 * common >= SIMILARITY_PERCENT * (len(other) + len(last_set) - common))
         yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
 
-def _confirm(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+def _links_to_pivots(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """Confirmed links ``(a, b)`` of the documents in a bucket with its smallest one."""
+    pivots = members.groupBy("bucket").agg(F.min("doc").alias("b"))
+    pairs = members.join(pivots, "bucket").where("doc <> b").select(F.col("doc").alias("a"), "b").distinct()
     return (
         pairs.join(texts.toDF("a", "text_a"), "a")
         .join(texts.toDF("b", "text_b"), "b")
@@ -123,40 +121,67 @@ def _confirm(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     )
 
 
+def _common_shingles(sets: list[np.ndarray]) -> np.ndarray:
+    """How many shingles each two sets share."""
+    shingles, where, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    columns = np.cumsum(counts > 1) - 1
+    owners = np.repeat(np.arange(len(sets)), [len(x) for x in sets])
+    shared = counts[where] > 1
+    owners, columns = owners[shared], columns[where[shared]]
+    common = np.zeros((len(sets), len(sets)), np.float32)
+    by_column = np.argsort(columns, kind="stable")
+    owners, columns = owners[by_column], columns[by_column]
+    for first in range(0, int(columns[-1]) + 1 if len(columns) else 0, _SLICE):
+        here = slice(*np.searchsorted(columns, [first, first + _SLICE]))
+        held = np.zeros((len(sets), _SLICE), np.float32)
+        held[owners[here], columns[here] - first] = 1
+        common += held @ held.T
+    return common
+
+
+def _block_links(table: pa.Table) -> pa.Table:
+    """Links between the documents of a block that connect different labels, one for each two labels."""
+    sets = [shingle_hashes(blank_separated(text)) for text in as_bytes(table["text"].combine_chunks())]
+    sizes = np.array([len(x) for x in sets])
+    common = _common_shingles(sets)
+    labels, codes = np.unique(table["label"].to_numpy(), return_inverse=True)
+    similar = 100 * common >= SIMILARITY_PERCENT * (sizes[:, None] + sizes[None, :] - common)
+    one, other = np.nonzero(similar & (codes[:, None] < codes[None, :]))
+    _, first = np.unique(codes[one] * len(labels) + codes[other], return_index=True)
+    docs = table["doc"].to_numpy()
+    return pa.table({"a": docs[one[first]], "b": docs[other[first]]})
+
+
+def _links_in_blocks(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links ``(a, b)`` between the labels that are mixed in each bucket of ``(bucket, doc, label)``.
+
+    All documents of a bucket are compared, but inside tasks: a large bucket is
+    dealt into blocks, and each task takes two of them.
+    """
+    sized = members.join(texts.select(F.col("doc_id").alias("doc"), F.octet_length("text").alias("size")), "doc")
+    blocks = F.ceil(F.greatest(F.count("*") / BLOCK_DOCUMENTS, F.sum("size") / BLOCK_BYTES)).cast("int")
+    blocks = sized.groupBy("bucket").agg(blocks.alias("blocks"))
+    block = F.pmod(F.xxhash64("doc"), "blocks").cast("int")
+    others = F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda k: (k != F.col("block")) | (F.col("blocks") == 1))
+    dealt = members.join(blocks, "bucket").withColumn("block", block).withColumn("other", F.explode(others))
+    dealt = dealt.select("bucket", "doc", "label", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+    whole = dealt.join(texts.toDF("doc", "text"), "doc").select("bucket", "low", "high", "doc", "label", "text")
+    return whole.groupBy("bucket", "low", "high").applyInArrow(_block_links, "a long, b long")
+
+
 def _linked(members: DataFrame, texts: DataFrame) -> DataFrame:
-    """Components of the documents in ``members (bucket, doc, label)``, label being doc.
-
-    Comparing all pairs of a bucket would square a large group of copies.
-    Instead each bucket compares its members with one pivot, the components
-    found so far are labelled, and only buckets that still mix components go
-    on: with another pivot, or with all their remaining pairs once those are no
-    more than a small multiple of their members.  A pair is left out only if
-    both its documents are already in one component.
+    """Components of the documents in ``members (bucket, doc)``, connected by links of similar texts.
+
+    First every bucket is compared with one of its documents, which joins most
+    copies of a text for the cost of one comparison each.  Only buckets that
+    still hold different components are compared in full.
     """
-    links = None
-    while True:
-        pivots = members.groupBy("bucket").agg(F.min("doc").alias("pivot"), F.min_by("label", "doc").alias("pivot_label"))
-        paired = members.join(pivots, "bucket").where("doc <> pivot")
-        found = _confirm(paired.where("label <> pivot_label").select(F.col("doc").alias("a"), F.col("pivot").alias("b")).distinct(), texts)
-        links = staged(found if links is None else links.union(found), "links")
-        components = staged(connected_components(links), "components")
-        labelled = (
-            paired.select("bucket", "doc")
-            .join(components, F.col("doc") == F.col("node"), "left")
-            .select("bucket", "doc", F.coalesce("component", "doc").alias("label"))
-        )
-        mixed = labelled.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
-        members = staged(labelled.join(mixed.select("bucket"), "bucket"), "mixed-buckets")
-        left = members.groupBy("bucket", "label").agg(F.count("*").cast("double").alias("n")).groupBy("bucket")
-        left = left.agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("squares"))
-        n_members, n_pairs = left.agg(F.sum("n"), F.sum((F.col("n") * F.col("n") - F.col("squares")) / 2)).first()
-        if not n_members:
-            return components
-        if n_pairs <= PAIRS_PER_MEMBER * n_members:
-            other = members.toDF("bucket", "other", "other_label")
-            pairs = members.join(other, "bucket").where("doc > other and label <> other_label")
-            found = _confirm(pairs.select(F.col("doc").alias("a"), F.col("other").alias("b")).distinct(), texts)
-            return connected_components(links.union(found))
+    links = staged(_links_to_pivots(members, texts), "links")
+    components = staged(connected_components(links), "components")
+    labelled = members.join(components, F.col("doc") == F.col("node"), "left").select("bucket", "doc", F.coalesce("component", "doc").alias("label"))
+    mixed = labelled.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.count("*").alias("n")).where("low < high and n > 2")
+    members = staged(labelled.join(mixed.select("bucket"), "bucket"), "mixed-buckets")
+    return connected_components(links.union(_links_in_blocks(members, texts)))
 
 
 def near_duplicates(documents: DataFrame) -> DataFrame:
@@ -184,9 +209,10 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
         .select("bucket", F.col("doc_id").alias("doc"))
     )
     shared = buckets.groupBy("bucket").agg(F.min("doc").alias("low"), F.max("doc").alias("high")).where("low < high")
-    members = staged(buckets.join(shared.select("bucket"), "bucket").withColumn("label", F.col("doc")), "buckets")
+    members = staged(buckets.join(shared.select("bucket"), "bucket"), "buckets")
     wanted = members.select(F.col("doc").alias("doc_id")).distinct()
-    texts = staged(documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("text is not null").join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "texts")
+    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("text is not null")
+    texts = staged(texts.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "texts")
     components = _linked(members, texts)
     vertices = first.join(components, F.col("doc") == F.col("node"), "left").select("content", F.coalesce("component", "doc").alias("component_id"))
     return (
