@@ -70,7 +70,7 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def most_frequent(counts: DataFrame, most: int) -> DataFrame:
     """The rows of ``counts (item, n)`` from the least power of two on that leaves no more than ``most``."""
     sizes = counts.groupBy(F.floor(F.log2("n")).alias("power")).count().orderBy(F.desc("power")).collect()
-    total, least = 0, 63
+    total, least = 0, 62
     for power, size in sizes:
         total += size
         if total > most:
