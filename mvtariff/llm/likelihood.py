@@ -10,6 +10,8 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +33,19 @@ _CHUNK_BYTES = 2_000_000
 _DISTINCT_WORDS = 300_000
 
 
+@dataclass
+class SequenceModel:
+    """Sequences and counts, as sent to the executors; each Python worker grows its tree once."""
+
+    keys: np.ndarray
+    counts: np.ndarray
+
+    @cached_property
+    def scorer(self) -> Scorer:
+        tree = ContextTree.fit(self.keys.astype(np.uint64), self.counts.astype(np.float64))
+        return Scorer(tree, tree.log10(tree.keys[DEPTH]))
+
+
 def _chunks(texts: list[bytes | None]) -> Iterator[list[bytes]]:
     """Lower-cased texts in lists of about so many bytes, a long text alone."""
     chunk, size = [], 0
@@ -116,18 +131,18 @@ def likelihoods(documents: DataFrame, training: Column) -> DataFrame:
     spark = documents.sparkSession
     learned = documents.where(training).select("text")
     grams = staged(learned.mapInArrow(_sequence_counts, "item long, n long").groupBy("item").agg(F.sum("n").alias("n")), "sequences")
-    model = most_frequent(grams, MODEL_SEQUENCES).toPandas()
-    tree = ContextTree.fit(model["item"].to_numpy(np.uint64), model["n"].to_numpy(np.float64))
-    scorer = spark.sparkContext.broadcast((tree, tree.log10(tree.keys[DEPTH])))
+    held = most_frequent(grams, MODEL_SEQUENCES).toArrow()
+    model = spark.sparkContext.broadcast(SequenceModel(held["item"].to_numpy(), held["n"].to_numpy()))
     vocabulary = staged(learned.mapInArrow(_word_counts, "item string, n long").groupBy("item").agg(F.sum("n").alias("n")), "words")
     n_texts = learned.count()
     n_words, n_distinct = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     train_tokens, distinct = n_words + n_texts, n_distinct + (n_texts > 0)
     top = most_frequent(vocabulary, FREQUENT_WORDS).where(F.octet_length("item") <= LONGEST_FREQUENT_WORD)
-    frequent = spark.sparkContext.broadcast({row.item.encode(): math.log10(row.n + 1) for row in top.toLocalIterator()})
+    top = top.select(F.col("item").cast("binary"), F.log10(F.col("n") + 1).alias("value")).toArrow()
+    frequent = spark.sparkContext.broadcast(dict(zip(top["item"].to_pylist(), top["value"].to_pylist())))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from _scored(Scorer(*scorer.value), frequent.value, batches)
+        yield from _scored(model.value.scorer, frequent.value, batches)
 
     doc_id = documents.schema["doc_id"].dataType.simpleString()
     scored = documents.select("doc_id", "text").mapInArrow(
