@@ -24,7 +24,7 @@ def two_decimals(value: Column) -> Column:
 
 def measure_label(measure: Column) -> Column:
     """First letter upper-cased, the rest lower-cased."""
-    return F.concat(F.upper(F.substring(measure, 1, 1)), F.lower(F.substring(measure, 2, 1 << 20)))
+    return F.concat(F.upper(F.substring(measure, 1, 1)), F.lower(F.substr(measure, F.lit(2))))
 
 
 def format_stats(summary: DataFrame) -> DataFrame:

@@ -380,8 +380,9 @@ def extract_demand_charges(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def page_to_facts(spark: SparkSession, folder: str) -> DataFrame:
-    """Energy and demand records of each saved page (rejected records left out)."""
-    facts, _ = pages.page_to_facts(Tables(spark, folder).pages)
+    """Energy and demand records of each saved page; rejected records are written to a table of their own."""
+    facts, rejects = pages.page_to_facts(Tables(spark, folder).pages)
+    rejects.write.parquet(fresh_path(spark, "page-rejects"))
     return facts
 
 

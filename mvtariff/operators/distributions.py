@@ -200,9 +200,13 @@ def attach(df: DataFrame, one_row: DataFrame) -> DataFrame:
     return df.select("*", *[one_row.select(c).scalar().alias(c) for c in one_row.columns])
 
 
-def histogram_from(values: DataFrame, bins: int = BINS) -> DataFrame:
-    """Equal-width bins from min to max per measure; the last bin is closed; every bin present."""
+def histogram_from(values: DataFrame, bins: int = BINS, measures=MEASURES) -> DataFrame:
+    """Equal-width bins from min to max per measure; the last bin is closed; every bin present.
+
+    A measure without values has empty bins without bounds.
+    """
     stats = values.groupBy("measure").agg(F.min("value").alias("lo"), F.max("value").alias("hi"))
+    stats = wide.measure_frame(values.sparkSession, measures).drop("measure_pos").join(stats, "measure", "left")
     width = (F.col("hi") - F.col("lo")) / F.lit(float(bins))
     spread = F.col("hi") > F.col("lo")
     binned = values.join(F.broadcast(stats), "measure").select(
@@ -232,7 +236,7 @@ def log_base_values(energy: DataFrame, demand: DataFrame, locations: DataFrame,
 def log_density_histogram(energy: DataFrame, demand: DataFrame, locations: DataFrame, year: int,
                           bins: int = BINS) -> DataFrame:
     """Histogram of ln(1 + base) with heights count / width (areas add up to n)."""
-    h = histogram_from(log_base_values(energy, demand, locations, year), bins)
+    h = histogram_from(log_base_values(energy, demand, locations, year), bins, ("base",))
     width = F.col("upper") - F.col("lower")
     return h.select("bin", "lower", "upper", "count",
                     F.when(width > 0, F.col("count") / width).alias("density"))
@@ -261,7 +265,7 @@ def kernel_density_from(values: DataFrame, points: int = GRID_POINTS,
     gx = F.col("a") + (F.col("point") - 1).cast("double") * step
     spread_points = attach(values, stats) \
         .select("value", "cnt", "a", "b", "h", F.explode(F.sequence(F.lit(1), F.lit(points))).alias("point"))
-    z = (gx - F.col("value")) / F.col("h")
+    z = (gx - F.col("value")) / F.nullif(F.col("h"), F.lit(0.0))
     sums = spread_points.groupBy("point").agg(F.sum(F.col("cnt") * F.exp(F.lit(-0.5) * z * z)).alias("k"))
     norm = F.col("n") * F.col("h") * F.lit(math.sqrt(2 * math.pi))
     return attach(sums, stats).select(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..operators import quality, wide
-from ..sources.parquet import overwrite_partitions, read_partitioned
+from ..sources.parquet import overwrite_partition, overwrite_partitions, read_partitioned
 from ..tables import DEMAND_SCHEMA, ENERGY_SCHEMA, LOCATIONS_SCHEMA
 
 
@@ -67,7 +67,11 @@ def annual_prepare(energy: DataFrame, demand: DataFrame, locations: DataFrame, p
     nulls = quality.null_counts(energy, demand, locations, year) \
         .select(F.lit(year).cast("int").alias("anio"), "column_name", "null_count")
     overwrite_partitions(nulls, report, "anio")
-    overwrite_partitions(distinct_wide_rows(energy, demand, locations, year), path, "anio_x")
+    rows = distinct_wide_rows(energy, demand, locations, year)
+    if year is None:
+        overwrite_partitions(rows, path, "anio_x")
+    else:
+        overwrite_partition(rows, path, "anio_x", year)
     written = spark.read.parquet(report)
     written = written.where(F.col("anio").isNull()) if year is None else written.where(F.col("anio") == year)
     return Prepared(path=path, null_counts=written.select("column_name", "null_count"))
