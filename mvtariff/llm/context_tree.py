@@ -96,12 +96,12 @@ class ContextTree:
         longest that was.
         """
         result = np.zeros(len(keys))
+        totals = [self._count(depth, 0, (keys & _mask(depth)) >> np.uint64(8)) for depth in range(DEPTH + 1)]
         for bit in range(8):
             mixed = np.full(len(keys), 0.5)
             seen = np.zeros(len(keys), bool)
             for depth in range(DEPTH, -1, -1):
-                ids = (keys & _mask(depth)) >> np.uint64(8 - bit)
-                total = self._count(depth, bit, ids)
+                ids, total = (keys & _mask(depth)) >> np.uint64(8 - bit), totals[depth]
                 same = self._count(depth, bit + 1, (keys & _mask(depth)) >> np.uint64(7 - bit))
                 estimate = (same + 0.5) / (total + 1)
                 if depth < DEPTH:
@@ -110,6 +110,7 @@ class ContextTree:
                     estimate = np.where(seen, (weight * estimate + mixed) / (weight + 1), estimate)
                 mixed = np.where(total > 0, estimate, mixed)
                 seen |= total > 0
+                totals[depth] = same
             result += np.log10(mixed)
         return result
 

@@ -96,10 +96,11 @@ def most_frequent(counts: DataFrame, most: int) -> DataFrame:
 
 def _scored(scorer: Scorer, frequent: dict[bytes, float], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per text: its score, its words, those that are frequent with their summed log10(count + 1), and the rest."""
+    rare_type = pa.list_(pa.struct([("word", pa.binary()), ("times", pa.int64())]))
     for batch in batches:
-        scores, words, known, sums, rest = [], [], [], [], []
+        row = 0
         for chunk in _chunks(as_bytes(batch.column(1))):
-            scores.append(scorer.log10(chunk))
+            words, known, sums, rest = [], [], [], []
             for text in chunk:
                 tokens = text.split()
                 values = list(map(frequent.get, tokens))
@@ -108,14 +109,14 @@ def _scored(scorer: Scorer, frequent: dict[bytes, float], batches: Iterator[pa.R
                 known.append(len(tokens) - len(rare))
                 sums.append(math.fsum(filter(None, values)))
                 rest.append([{"word": word, "times": times} for word, times in Counter(rare).items()])
-        rare_type = pa.list_(pa.struct([("word", pa.binary()), ("times", pa.int64())]))
-        yield pa.RecordBatch.from_arrays(
-            [
-                batch.column(0), pa.array(np.concatenate(scores) if scores else [], pa.float64()), pa.array(words, pa.int64()),
-                pa.array(known, pa.int64()), pa.array(sums, pa.float64()), pa.array(rest, rare_type),
-            ],
-            ["doc_id", "score", "n_words", "n_frequent", "frequent_sum", "rare"],
-        )
+            yield pa.RecordBatch.from_arrays(
+                [
+                    batch.column(0).slice(row, len(chunk)), pa.array(scorer.log10(chunk)), pa.array(words, pa.int64()),
+                    pa.array(known, pa.int64()), pa.array(sums, pa.float64()), pa.array(rest, rare_type),
+                ],
+                ["doc_id", "score", "n_words", "n_frequent", "frequent_sum", "rare"],
+            )
+            row += len(chunk)
 
 
 def likelihoods(documents: DataFrame, training: Column) -> DataFrame:
