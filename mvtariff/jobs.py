@@ -417,11 +417,8 @@ def csv_sink(spark: SparkSession, folder: str) -> DataFrame:
 def stack_years(spark: SparkSession, folder: str) -> DataFrame:
     """Every year's wide table stacked into one, written and read back."""
     e, d, loc = _facts(spark, folder)
-    path = fresh_path(spark, "wide-all")
-    prepare.annual_prepare(e, d, loc, path)
-    table = prepare.read_prepared(spark, path)
     years = sorted(r[0] for r in e.select("anio").distinct().collect())
-    stacked = prepare.stack_years([table.where(F.col("anio_x") == y) for y in years])
+    stacked = prepare.stack_years([prepare.distinct_wide_rows(e, d, loc, y) for y in years])
     out = fresh_path(spark, "wide-stacked")
     stacked.write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)

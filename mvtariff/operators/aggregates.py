@@ -1,8 +1,7 @@
 """Grouped price statistics over the wide rows.
 
-All of them run on :func:`wide.paired_energy` rows (energy sums per location
-and month carrying their demand partners' sums), so none materialises the
-energy x demand product.
+All of them run on sums per location and month or year, each side weighted by
+its partners' number, so none materialises the energy x demand product.
 """
 
 from __future__ import annotations
@@ -44,25 +43,21 @@ def division_mean_of_means(monthly_means: DataFrame, measure: str = "base") -> D
 def segment_mean_variance(energy: DataFrame, demand: DataFrame, locations: DataFrame,
                           year: int | None = None) -> DataFrame:
     """Mean and sample variance of each price per (estado, division)."""
-    stats = wide.wide_group_stats(energy, demand, locations, ["estado", "division"], year=year)
+    place = ["estado", "division"]
+    spread = wide.wide_spread(energy, demand, locations, place, year=year)
     cols = []
     for m in MEASURES:
-        cols += [wide.mean_of(m).alias(f"{m}_mean"), wide.var_of(m).alias(f"{m}_var")]
-    return stats.select("estado", "division", *cols)
+        own = F.col("measure") == F.lit(m)
+        cols += [F.max(F.when(own, F.col(stat))).alias(f"{m}_{stat}") for stat in ("mean", "var")]
+    return spread.groupBy(*place).agg(*cols)
 
 
 def summary_stats(energy: DataFrame, demand: DataFrame, locations: DataFrame,
                   year: int | None = None) -> DataFrame:
     """Overall mean, sample standard deviation, max and min of each price: five rows."""
-    paired = wide.paired_energy(energy, demand, locations, year)
-    one = paired.agg(*wide.moment_columns())
-    rows = [F.struct(F.lit(m).alias("measure"),
-                     wide.mean_of(m).alias("mean"),
-                     F.sqrt(wide.var_of(m)).alias("stddev"),
-                     F.col(f"{m}__max").cast("double").alias("max"),
-                     F.col(f"{m}__min").cast("double").alias("min"))
-            for m in MEASURES]
-    return one.select(F.inline(F.array(*rows)))
+    spread = wide.wide_spread(energy, demand, locations, year=year)
+    return wide.measure_frame(energy.sparkSession).join(spread, "measure", "left").orderBy("measure_pos").select(
+        "measure", "mean", F.sqrt("var").alias("stddev"), "max", "min")
 
 
 def distinct_divisions(locations: DataFrame) -> DataFrame:

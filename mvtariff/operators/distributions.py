@@ -19,6 +19,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import shared_dir
 from ..tables import DEMAND_MEASURES, ENERGY_MEASURES, MEASURES
 from . import wide
 from .aggregates import DIVISION_MONTHLY_MEANS_SQL
@@ -281,136 +282,105 @@ def kernel_density(energy: DataFrame, demand: DataFrame, locations: DataFrame, y
 
 # -- correlations -------------------------------------------------------------
 
-_PAIR_STATS = ("n", "sa", "sb", "saa", "sbb", "sab", "min_a", "max_a", "min_b", "max_b")
-
-
-def _same_side_pair_sums(rows: DataFrame, pairs, weight: Column) -> DataFrame:
-    """Pairwise-complete weighted sums for pairs of columns of the same rows."""
-    aggs = []
-    for i, (a, b) in enumerate(pairs):
-        x, y = F.col(a).cast("double"), F.col(b).cast("double")
-        both = x.isNotNull() & y.isNotNull()
-        w = F.when(both, weight.cast("double"))
-        aggs += [F.sum(w).alias(f"p{i}_n"), F.sum(w * x).alias(f"p{i}_sa"), F.sum(w * y).alias(f"p{i}_sb"),
-                 F.sum(w * x * x).alias(f"p{i}_saa"), F.sum(w * y * y).alias(f"p{i}_sbb"),
-                 F.sum(w * x * y).alias(f"p{i}_sab"),
-                 F.min(F.when(both, x)).alias(f"p{i}_min_a"), F.max(F.when(both, x)).alias(f"p{i}_max_a"),
-                 F.min(F.when(both, y)).alias(f"p{i}_min_b"), F.max(F.when(both, y)).alias(f"p{i}_max_b")]
-    one = rows.agg(*aggs)
-    structs = [F.struct(F.lit(a).alias("measure_a"), F.lit(b).alias("measure_b"),
-                        *[F.col(f"p{i}_{s}").alias(s) for s in _PAIR_STATS])
-               for i, (a, b) in enumerate(pairs)]
-    return one.select(F.inline(F.array(*structs)))
-
-
-def _pair_aggs(pairs, prefix: str) -> list[Column]:
-    """Per-group pairwise-complete sums of each pair of columns, named ``<prefix><i>_<stat>``."""
-    aggs = []
-    for i, (a, b) in enumerate(pairs):
-        x, y = F.col(a).cast("double"), F.col(b).cast("double")
-        both = x.isNotNull() & y.isNotNull()
-        one = F.when(both, F.lit(1.0))
-        p = f"{prefix}{i}_"
-        aggs += [F.sum(one).alias(p + "n"), F.sum(one * x).alias(p + "sa"), F.sum(one * y).alias(p + "sb"),
-                 F.sum(one * x * x).alias(p + "saa"), F.sum(one * y * y).alias(p + "sbb"),
-                 F.sum(one * x * y).alias(p + "sab"),
-                 F.min(F.when(both, x)).alias(p + "min_a"), F.max(F.when(both, x)).alias(p + "max_a"),
-                 F.min(F.when(both, y)).alias(p + "min_b"), F.max(F.when(both, y)).alias(p + "max_b")]
-    return aggs
-
-
-def _single_aggs(cols) -> list[Column]:
-    aggs = []
-    for c in cols:
-        x = F.col(c).cast("double")
-        aggs += [F.count(x).alias(f"{c}__n"), F.sum(x).alias(f"{c}__s"), F.sum(x * x).alias(f"{c}__q"),
-                 F.min(x).alias(f"{c}__min"), F.max(x).alias(f"{c}__max")]
-    return aggs
-
-
-def _same_side_totals(pairs, prefix: str, other_rows: str) -> list[Column]:
-    """Totals over wide rows of same-side pairs: each key's sums repeat once per row of the other side."""
-    w = F.col(other_rows).cast("double")
-    out = []
-    for i in range(len(pairs)):
-        p = f"{prefix}{i}_"
-        out += [F.sum(F.col(p + st) * w).alias(p + st) for st in ("n", "sa", "sb", "saa", "sbb", "sab")]
-        out += [F.min(p + "min_a").alias(p + "min_a"), F.max(p + "max_a").alias(p + "max_a"),
-                F.min(p + "min_b").alias(p + "min_b"), F.max(p + "max_b").alias(p + "max_b")]
-    return out
-
-
-def _cross_totals(pairs, prefix: str) -> list[Column]:
-    """Totals over wide rows of energy-demand pairs: over a key's product, sum(a*b) = sum(a) * sum(b)."""
-    out = []
-    for i, (a, b) in enumerate(pairs):
-        na, nb = F.col(f"{a}__n").cast("double"), F.col(f"{b}__n").cast("double")
-        present = (na > 0) & (nb > 0)
-        p = f"{prefix}{i}_"
-        out += [F.sum(na * nb).alias(p + "n"),
-                F.sum(F.col(f"{a}__s") * nb).alias(p + "sa"), F.sum(F.col(f"{b}__s") * na).alias(p + "sb"),
-                F.sum(F.col(f"{a}__q") * nb).alias(p + "saa"), F.sum(F.col(f"{b}__q") * na).alias(p + "sbb"),
-                F.sum(F.col(f"{a}__s") * F.col(f"{b}__s")).alias(p + "sab"),
-                F.min(F.when(present, F.col(f"{a}__min"))).alias(p + "min_a"),
-                F.max(F.when(present, F.col(f"{a}__max"))).alias(p + "max_a"),
-                F.min(F.when(present, F.col(f"{b}__min"))).alias(p + "min_b"),
-                F.max(F.when(present, F.col(f"{b}__max"))).alias(p + "max_b")]
-    return out
-
-
-def _pair_rows(one_row: DataFrame, groups) -> DataFrame:
-    """One row per pair from a one-row aggregate of ``(prefix, pairs)`` groups."""
-    structs = [F.struct(F.lit(a).alias("measure_a"), F.lit(b).alias("measure_b"),
-                        *[F.col(f"{prefix}{i}_{st}").alias(st) for st in _PAIR_STATS])
-               for prefix, pairs in groups for i, (a, b) in enumerate(pairs)]
-    return one_row.select(F.inline(F.array(*structs)))
-
-
-def _r_from_sums(sums: DataFrame) -> DataFrame:
-    n = F.col("n")
-    sxy = F.col("sab") - F.col("sa") * F.col("sb") / n
-    sxx = F.col("saa") - F.col("sa") * F.col("sa") / n
-    syy = F.col("sbb") - F.col("sb") * F.col("sb") / n
-    constant = (F.col("min_a") == F.col("max_a")) | (F.col("min_b") == F.col("max_b"))
-    r = F.when((n >= 2) & ~constant & (sxx > 0) & (syy > 0), sxy / F.sqrt(sxx * syy))
-    r = F.when(F.col("measure_a") == F.col("measure_b"), F.when((n >= 2) & ~constant, F.lit(1.0))).otherwise(r)
-    one_way = sums.select("measure_a", "measure_b", r.alias("r"))
-    mirrored = one_way.where(F.col("measure_a") != F.col("measure_b")) \
-        .select(F.col("measure_b").alias("measure_a"), F.col("measure_a").alias("measure_b"), "r")
-    return one_way.unionByName(mirrored)
-
-
 def _unordered_pairs(measures):
     return [(measures[i], measures[j]) for i in range(len(measures)) for j in range(i, len(measures))]
 
 
+def _pair_stats(a: str, b: str) -> Column:
+    """Where both prices are present: count, means, extremes, squared and joint deviations from the means."""
+    both = F.col(a).isNotNull() & F.col(b).isNotNull()
+    x, y = (F.when(both, F.col(c).cast("double")) for c in (a, b))
+    n = F.count(x)
+    return F.struct(
+        n.alias("n"), F.avg(x).alias("mean_a"), F.avg(y).alias("mean_b"),
+        (F.var_pop(x) * n).alias("aa"), (F.var_pop(y) * n).alias("bb"), (F.covar_pop(x, y) * n).alias("ab"),
+        F.min(x).alias("min_a"), F.max(x).alias("max_a"), F.min(y).alias("min_b"), F.max(y).alias("max_b"))
+
+
+def _pair_row(a: str, b: str, s: Column, weight: Column) -> Column:
+    """Statistics of a pair whose rows each count ``weight`` times."""
+    return F.struct(
+        F.lit(a).alias("measure_a"), F.lit(b).alias("measure_b"), (s["n"] * weight).cast("double").alias("n"),
+        *[(s[f] * weight).alias(f) for f in ("aa", "bb", "ab")],
+        *[s[f].alias(f) for f in ("mean_a", "mean_b", "min_a", "max_a", "min_b", "max_b")])
+
+
+def _cross_pair_row(a: str, b: str, x: Column, y: Column) -> Column:
+    """Statistics of the product of two sides: every value of one meets every value of the other."""
+    return F.struct(
+        F.lit(a).alias("measure_a"), F.lit(b).alias("measure_b"), (x["n"] * y["n"]).cast("double").alias("n"),
+        (x["aa"] * y["n"]).alias("aa"), (y["aa"] * x["n"]).alias("bb"), F.lit(0.0).alias("ab"),
+        x["mean_a"].alias("mean_a"), y["mean_a"].alias("mean_b"), x["min_a"].alias("min_a"),
+        x["max_a"].alias("max_a"), y["min_a"].alias("min_b"), y["max_a"].alias("max_b"))
+
+
+def _pearson(parts: DataFrame) -> DataFrame:
+    """Pearson r of every ordered pair from the statistics of disjoint parts of the rows.
+
+    Deviations inside the parts and those of the parts' means from the common
+    mean add up, so no large sums of squares are subtracted.
+    """
+    pair = ["measure_a", "measure_b"]
+    n = F.col("n")
+    present = parts.where(n > 0)
+    # One row per pair of prices: its size is bounded.
+    centres = present.groupBy(*pair).agg(*[
+        (F.sum(n * F.col(f"mean_{s}")) / F.sum(n)).alias(f"centre_{s}") for s in "ab"])
+    off_a, off_b = (F.col(f"mean_{s}") - F.col(f"centre_{s}") for s in "ab")
+    sums = present.join(F.broadcast(centres), pair).groupBy(*pair).agg(
+        F.sum(n).alias("n"), F.sum(F.col("aa") + n * off_a * off_a).alias("aa"),
+        F.sum(F.col("bb") + n * off_b * off_b).alias("bb"), F.sum(F.col("ab") + n * off_a * off_b).alias("ab"),
+        ((F.min("min_a") < F.max("max_a")) & (F.min("min_b") < F.max("max_b"))).alias("vary"))
+    r = F.when(F.col("measure_a") == F.col("measure_b"), F.lit(1.0)) \
+        .otherwise(F.col("ab") / F.sqrt(F.col("aa")) / F.sqrt(F.col("bb")))
+    defined = (n >= 2) & F.col("vary") & (F.col("aa") > 0) & (F.col("bb") > 0)
+    one_way = parts.select(*pair).distinct().join(sums, pair, "left").select(*pair, F.when(defined, r).alias("r"))
+    return one_way.select(F.explode(F.array_distinct(F.array(
+        F.struct("measure_a", "measure_b", "r"),
+        F.struct(F.col("measure_b").alias("measure_a"), F.col("measure_a").alias("measure_b"), "r")))).alias("x")) \
+        .select("x.*")
+
+
+def _all_pairs(spark, pairs) -> DataFrame:
+    """A part without rows for each pair, so that pairs without values are reported too."""
+    none = F.struct(*[F.lit(0 if f == "n" else None).cast("double").alias(f) for f in (
+        "n", "aa", "bb", "ab", "mean_a", "mean_b", "min_a", "max_a", "min_b", "max_b")])
+    return spark.range(1).select(F.inline(F.array(*[_pair_row(a, b, none, F.lit(1)) for a, b in pairs])))
+
+
 def correlation_matrix_rows(rows: DataFrame, measures=MEASURES) -> DataFrame:
     """Pearson r of every ordered pair of columns of plain rows (pairwise complete)."""
-    return _r_from_sums(_same_side_pair_sums(rows, _unordered_pairs(list(measures)), F.lit(1)))
+    pairs = _unordered_pairs(list(measures))
+    one = rows.agg(*[_pair_stats(a, b).alias(f"{a}-{b}") for a, b in pairs])
+    return _pearson(one.select(F.inline(F.array(*[
+        _pair_row(a, b, F.col(f"`{a}-{b}`"), F.lit(1)) for a, b in pairs]))))
 
 
 def correlation_matrix(energy: DataFrame, demand: DataFrame, locations: DataFrame, year: int) -> DataFrame:
     """Pearson r of every ordered pair of prices over the wide rows of ``year`` (25 rows).
 
-    Each fact table is reduced once to per-(id_region, anio) sums, partially
-    on each partition: pairwise sums of its own prices, single-price sums
-    and its row count.  The two per-key tables meet in one join, and every
-    total over the wide rows follows: a same-side sum repeats once per row of
-    the other side, and over a key's product sum(a*b) is sum(a) * sum(b).
+    Each fact table is reduced once to statistics per (id_region, anio),
+    partially on each partition, and the two meet in one join.  Pairs of one
+    side count once per row of the other side; an energy and a demand price
+    don't vary together inside a location-year, as all its rows meet.  The
+    joined table is checkpointed, since the means are taken before the deviations.
     """
+    shared_dir(energy.sparkSession)
     e = wide.for_year(energy, year).join(locations.select("id_region"), "id_region")
     d = wide.for_year(demand, year)
-    ee_pairs = _unordered_pairs(list(ENERGY_MEASURES))
-    dd_pairs = _unordered_pairs(list(DEMAND_MEASURES))
-    cross_pairs = [(a, b) for a in ENERGY_MEASURES for b in DEMAND_MEASURES]
-    e_keyed = e.groupBy(*wide.KEY).agg(F.count(F.lit(1)).alias("e_rows"), *_pair_aggs(ee_pairs, "ee"),
-                                       *_single_aggs(ENERGY_MEASURES))
-    d_keyed = d.groupBy(*wide.KEY).agg(F.count(F.lit(1)).alias("d_rows"), *_pair_aggs(dd_pairs, "dd"),
-                                       *_single_aggs(DEMAND_MEASURES))
-    totals = e_keyed.join(d_keyed, wide.KEY).agg(
-        *_same_side_totals(ee_pairs, "ee", "d_rows"), *_same_side_totals(dd_pairs, "dd", "e_rows"),
-        *_cross_totals(cross_pairs, "ed"))
-    return _r_from_sums(_pair_rows(totals, [("ee", ee_pairs), ("dd", dd_pairs), ("ed", cross_pairs)]))
+    sides = []
+    for facts, measures, rows in ((e, ENERGY_MEASURES, "e_rows"), (d, DEMAND_MEASURES, "d_rows")):
+        pairs = _unordered_pairs(list(measures))
+        sides.append(facts.groupBy(*wide.KEY).agg(
+            F.count(F.lit(1)).alias(rows), *[_pair_stats(a, b).alias(f"{a}-{b}") for a, b in pairs]))
+    keyed = sides[0].join(sides[1], wide.KEY).checkpoint(eager=True)
+    rows = [_pair_row(a, b, F.col(f"`{a}-{b}`"), F.col(other))
+            for measures, other in ((ENERGY_MEASURES, "d_rows"), (DEMAND_MEASURES, "e_rows"))
+            for a, b in _unordered_pairs(list(measures))]
+    rows += [_cross_pair_row(a, b, F.col(f"`{a}-{a}`"), F.col(f"`{b}-{b}`"))
+             for a in ENERGY_MEASURES for b in DEMAND_MEASURES]
+    return _pearson(keyed.select(F.inline(F.array(*rows))).unionByName(
+        _all_pairs(energy.sparkSession, _unordered_pairs(list(MEASURES)))))
 
 
 def correlation_strength(matrix: DataFrame) -> DataFrame:

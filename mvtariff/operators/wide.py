@@ -16,13 +16,15 @@ holding a large share of the rows) reaches the join as a handful of rows,
 instead of costing the square of its rows.
 
 Sums of prices are taken on the stored ``decimal(10,4)`` values, so they are
-exact and means are the exact sum over the count; sums of squares, which only
-feed variances, are doubles.
+exact and means are the exact sum over the count.  Variances add squared
+deviations from means (:func:`wide_spread`), never differences of large sums
+of squares, so prices far above their spread keep their digits.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -99,7 +101,6 @@ def demand_by_key(demand: DataFrame, year: int | None = None) -> DataFrame:
         aggs += [
             F.count(c).alias(f"{m}__n"),
             F.sum(c).alias(f"{m}__s"),
-            F.sum(c.cast("double") * c.cast("double")).alias(f"{m}__q"),
             F.max(c).alias(f"{m}__max"),
             F.min(c).alias(f"{m}__min"),
         ]
@@ -119,7 +120,6 @@ def energy_by_month(energy: DataFrame, year: int | None = None) -> DataFrame:
         aggs += [
             F.count(c).alias(f"{m}__n"),
             F.sum(c).alias(f"{m}__s"),
-            F.sum(c.cast("double") * c.cast("double")).alias(f"{m}__q"),
             F.max(c).alias(f"{m}__max"),
             F.min(c).alias(f"{m}__min"),
         ]
@@ -147,7 +147,6 @@ class Moments:
 
     n: Column
     s: Column
-    q: Column
     max: Column
     min: Column
 
@@ -159,13 +158,12 @@ def _moment_aggs(m: str) -> Moments:
     return Moments(
         n=F.sum(F.col(f"{m}__n") * other),
         s=F.sum(F.col(f"{m}__s") * w),
-        q=F.sum(F.col(f"{m}__q") * other.cast("double")),
         max=F.max(F.col(f"{m}__max")),
         min=F.min(F.col(f"{m}__min")),
     )
 
 
-def moment_columns(measures=MEASURES, stats=("n", "s", "q", "max", "min")) -> list[Column]:
+def moment_columns(measures=MEASURES, stats=("n", "s", "max", "min")) -> list[Column]:
     """Aggregate expressions ``<measure>__<stat>`` over :func:`paired_energy` rows."""
     out = []
     for m in measures:
@@ -181,24 +179,63 @@ def mean_of(m: str) -> Column:
     return F.when(n > 0, F.col(f"{m}__s").cast("double") / n.cast("double"))
 
 
-def var_of(m: str) -> Column:
-    """Sample variance (divisor n - 1) from the moment sums; NULL with fewer than two values."""
-    n = F.col(f"{m}__n").cast("double")
-    s = F.col(f"{m}__s").cast("double")
-    q = F.col(f"{m}__q").cast("double")
-    raw = F.greatest((q - s * s / n) / (n - F.lit(1.0)), F.lit(0.0))
-    constant = F.col(f"{m}__max") == F.col(f"{m}__min")
-    return F.when(n >= 2, F.when(constant, F.lit(0.0)).otherwise(raw))
-
-
 def wide_group_stats(energy: DataFrame, demand: DataFrame, locations: DataFrame,
-                     group_cols, measures=MEASURES, stats=("n", "s", "q", "max", "min"),
+                     group_cols, measures=MEASURES, stats=("n", "s", "max", "min"),
                      year: int | None = None) -> DataFrame:
     """Per-group moment columns of the wide rows, grouped by energy or location columns."""
     paired = paired_energy(energy, demand, locations, year)
     return paired.groupBy(*group_cols).agg(*moment_columns(measures, stats))
 
 
+def _deviations_by_key(facts: DataFrame, measures, rows: str) -> DataFrame:
+    """Per (id_region, anio): row count, and each price's count, sum, extremes and squared deviations."""
+    aggs = [F.count(F.lit(1)).alias(rows)]
+    for m in measures:
+        c = F.col(m)
+        aggs.append(F.struct(
+            F.count(c).alias("n"), F.sum(c).alias("s"), F.max(c).alias("max"), F.min(c).alias("min"),
+            (F.var_pop(c.cast("double")) * F.count(c)).alias("dev")).alias(m))
+    return facts.groupBy(*KEY).agg(*aggs)
+
+
+def wide_spread(energy: DataFrame, demand: DataFrame, locations: DataFrame, group_cols=(),
+                measures=MEASURES, year: int | None = None) -> DataFrame:
+    """``(*group_cols, measure, n, mean, var, max, min)`` of each price over the wide rows.
+
+    ``var`` is the sample variance (divisor n - 1), NULL with fewer than two
+    values.  Groups are named by location columns.  A group's squared
+    deviations are those inside each location-year plus those of the
+    location-years' means from the group's mean.  The table of location-years
+    is checkpointed, so the facts are read once for both passes.
+    """
+    shared_dir(energy.sparkSession)
+    loc = locations.select("id_region", *group_cols)
+    keyed = _deviations_by_key(for_year(energy, year), ENERGY_MEASURES, "e_rows") \
+        .join(_deviations_by_key(for_year(demand, year), DEMAND_MEASURES, "d_rows"), KEY) \
+        .join(loc, "id_region")
+    prices = [F.struct(F.lit(m).alias("measure"),
+                       F.col("d_rows" if m in ENERGY_MEASURES else "e_rows").alias("w"),
+                       *[F.col(f"{m}.{f}").cast(t).alias(f) for f, t in
+                         (("n", "long"), ("s", "decimal(24,4)"), ("max", "double"), ("min", "double"),
+                          ("dev", "double"))]) for m in measures]
+    parts = keyed.select(*group_cols, F.inline(F.array(*prices))).checkpoint(eager=True)
+    group = [*group_cols, "measure"]
+    n = F.sum(F.col("n") * F.col("w"))
+    totals = parts.groupBy(*group).agg(
+        n.alias("n"), (F.sum(F.col("s") * F.col("w").cast(_WEIGHT)).cast("double") / F.nullif(n, F.lit(0))).alias("mean"),
+        F.max("max").alias("max"), F.min("min").alias("min"))
+    same = reduce(lambda a, b: a & b, [F.col(f"p.{c}").eqNullSafe(F.col(f"t.{c}")) for c in group])
+    off = F.col("p.s").cast("double") / F.col("p.n") - F.col("t.mean")
+    deviations = parts.where(F.col("n") > 0).alias("p").join(totals.alias("t"), same) \
+        .groupBy(*[F.col(f"p.{c}").alias(c) for c in group]) \
+        .agg(F.sum(F.col("p.w") * (F.col("p.dev") + F.col("p.n") * off * off)).alias("dev"))
+    same = reduce(lambda a, b: a & b, [F.col(f"t.{c}").eqNullSafe(F.col(f"d.{c}")) for c in group])
+    var = F.when(F.col("t.max") == F.col("t.min"), F.lit(0.0)).otherwise(F.col("d.dev") / (F.col("t.n") - 1))
+    return totals.alias("t").join(deviations.alias("d"), same, "left").select(
+        *[F.col(f"t.{c}") for c in group], "t.n", "t.mean", F.when(F.col("t.n") >= 2, var).alias("var"),
+        "t.max", "t.min")
+
+
 # ---------------------------------------------------------------------------
 # Weighted values: the multiset of one price over the wide rows
 # ---------------------------------------------------------------------------

@@ -166,6 +166,19 @@ def test_ingest_pages(spark, tmp_path):
         and spark.read.parquet(str(tmp_path / "none" / "records")).count() == 0
 
 
+def test_later_loads_extend_the_store_and_repeated_loads_add_nothing(spark, tmp_path):
+    cat = builders.catalog(spark, [("E", 1, "M", 1, ["D"]), ("F", 2, "N", 1, []), ("G", 3, "O", 1, ["H"])])
+    loc = builders.locations(spark, [(10, "E", "M", "D")])
+    saved = _saved(spark)
+    for state in ("F", "G", "F", "G"):
+        out = ingest.ingest_pages(saved.where(saved.estado == state), cat, loc, 2024, "JULIO", str(tmp_path / "store"))
+    assert sorted(spark.read.parquet(out.locations).collect()) == [(11, "F", "N", None), (12, "G", "O", "H")]
+    energy, demand, rejects = (spark.read.parquet(p) for p in (out.energy, out.demand, out.rejects))
+    assert sorted(r.id_region for r in energy.collect()) == [11, 11]
+    assert sorted(r.id_region for r in demand.collect()) == [11, 11, 12]
+    assert [r.page_id for r in rejects.collect()] == [6]
+
+
 def test_incremental_load_survives_restarts(spark, tmp_path):
     saved = _saved(spark)
     landing, out, checkpoint = (str(tmp_path / n) for n in ("landing", "out", "checkpoint"))

@@ -264,3 +264,27 @@ def test_correlation_of_a_constant_is_null(spark):
                 distributions.correlation_strength(distributions.correlation_matrix(e, d, loc, 2021)).collect()}
     assert strength[("intermedia", "punta")]["strength"] == "strong"
     assert strength[("base", "intermedia")]["sign"] is None
+
+
+@pytest.mark.parametrize("level", [3000, 200_000])
+def test_spread_far_below_the_price_level_keeps_its_digits(spark, level):
+    rng = np.random.default_rng(7)
+    prices = np.round(level + rng.normal(0, 0.001, (3, 12, 2)), 4)
+    charges = np.round(level + rng.normal(0, 0.001, (3, 12)), 4)
+    energy = builders.energy(spark, [(100 * r + i, r, 2021, "ENERO", *prices[r, i], None)
+                                     for r in range(3) for i in range(12)])
+    demand = builders.demand(spark, [(100 * r + i, r, 2021, "ENERO", charges[r, i], None)
+                                     for r in range(3) for i in range(12)])
+    places = builders.locations(spark, [(r, "A", f"M{r}", "X") for r in range(3)])
+    # Offsets from the level are exact to more digits than the prices themselves.
+    wide_rows = np.array([(*(prices[r, i] - level), charges[r, j] - level)
+                          for r in range(3) for i in range(12) for j in range(12)])
+    stats = {r.measure: r.stddev for r in aggregates.summary_stats(energy, demand, places).collect()}
+    for name, column in zip(("base", "intermedia", "distribucion"), wide_rows.T):
+        assert stats[name] == pytest.approx(column.std(ddof=1), rel=1e-7)
+    r = {(x.measure_a, x.measure_b): x.r
+         for x in distributions.correlation_matrix(energy, demand, places, 2021).collect()}
+    expected = np.corrcoef(wide_rows.T)
+    assert len(r) == 25 and r["punta", "base"] is None
+    assert r["base", "intermedia"] == pytest.approx(expected[0, 1], abs=1e-7)
+    assert r["distribucion", "base"] == pytest.approx(expected[0, 2], abs=1e-7)
