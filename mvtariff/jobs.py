@@ -12,12 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .operators import (aggregates, catalog, distributions, filters, geo, inference, pages, quality,
-                        rankings, sampling, wide)
+from .operators import (aggregates, catalog, distributions, filters, geo, inference, pages, panel,
+                        places, quality, rankings, sampling, wide)
 from .functions import formatting
 from .plans import ingest, prepare
 from .session import fresh_path
-from .sources import csv, warehouse
+from .sources import csv, parquet, warehouse
 from .tables import Tables
 
 # Default parameters of the reports.
@@ -447,3 +447,40 @@ def create_tables(spark: SparkSession, folder: str) -> DataFrame:
     warehouse.append(t.energy, database, "energy_rates")
     warehouse.append(t.demand, database, "demand_charges")
     return warehouse.read(spark, database, "energy_rates")
+
+
+# -- clean prices per place and month ------------------------------------------------
+
+def price_panel(spark: SparkSession, folder: str) -> DataFrame:
+    """One row of all prices per place and month, written by year and read back."""
+    rows = panel.price_panel(*_facts(spark, folder))
+    path = fresh_path(spark, "price-panel")
+    # Years are gathered before writing, in several tasks each, so that files stay few.
+    rows.hint("rebalance", "anio").write.mode("overwrite").partitionBy("anio").parquet(path)
+    return parquet.read_partitioned(spark, path, rows.schema)
+
+
+def division_price_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean prices per division and month against the month and the year before."""
+    return panel.division_price_changes(panel.price_panel(*_facts(spark, folder)))
+
+
+def refetch_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """Pages whose prices never reached one of the fact tables."""
+    return panel.refetch_plan(Tables(spark, folder).catalog, *_facts(spark, folder))
+
+
+def reconcile_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored prices checked against the saved pages."""
+    return panel.reconcile_pages(Tables(spark, folder).pages, panel.price_panel(*_facts(spark, folder)))
+
+
+def merge_locations(spark: SparkSession, folder: str) -> DataFrame:
+    """Locations that differ only in spelling merged: three new tables, and a report of the ids."""
+    e, d, loc = _facts(spark, folder)
+    ids = places.remaining_ids(loc)
+    kept = loc.join(ids.where("id_region = merged_id"), "id_region", "left_semi")
+    for name, table in (("locations", kept), ("energy_rates", places.rekeyed(e, ids)),
+                        ("demand_charges", places.rekeyed(d, ids))):
+        table.write.parquet(fresh_path(spark, f"merged-{name}"))
+    return places.merge_report(loc, e, d)

@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from mvtariff import jobs
-from mvtariff.operators import aggregates, catalog, distributions, filters, geo, pages, quality, rankings
+from mvtariff.operators import aggregates, catalog, distributions, filters, geo, pages, panel, places, quality, rankings
 from mvtariff.plans import ingest, prepare
 from mvtariff.sources import warehouse
 from tests.compare import assert_same_rows, duckdb_rows
@@ -65,6 +65,9 @@ REPORT_SQL = {
     "stack_years": prepare.STACK_YEARS_SQL,
     "upsert_locations": ingest.UPSERT_LOCATIONS_SQL,
     "create_tables": warehouse.CREATE_TABLES_SQL,
+    "price_panel": panel.PRICE_PANEL_SQL,
+    "division_price_changes": panel.DIVISION_PRICE_CHANGES_SQL,
+    "merge_locations": places.MERGE_REPORT_SQL,
 }
 
 SCALES = ("sf0.001", "odd")
