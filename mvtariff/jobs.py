@@ -465,6 +465,11 @@ def division_price_changes(spark: SparkSession, folder: str) -> DataFrame:
     return panel.division_price_changes(panel.price_panel(*_facts(spark, folder)))
 
 
+def price_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly prices per division forecast for the coming year and, as a test, for the last one."""
+    return panel.price_forecast(division_price_changes(spark, folder))
+
+
 def refetch_plan(spark: SparkSession, folder: str) -> DataFrame:
     """Pages whose prices never reached one of the fact tables."""
     return panel.refetch_plan(Tables(spark, folder).catalog, *_facts(spark, folder))
