@@ -7,10 +7,11 @@ field.  In a line of eight tokens or more, any one quarter of the tokens after
 the leading ones may be a field as well, so "Posted by Ann in News" and "Posted
 by Bob in News" can share a template.
 
-A template recurs if it stands between many different pairs of neighbouring
-lines.  Boilerplate and shared passages do; the lines of a document that was
-copied as a whole keep their neighbours, and are left to near-duplicate
-removal, however often it was copied.
+A template recurs if it stands in many different documents.  Documents are told
+apart by a fingerprint of all their words (Charikar, 2002), which copies share
+and near copies almost share: a document that was copied as a whole counts once,
+and the copies of a template's first document keep their lines and are left to
+near-duplicate removal.
 """
 
 from __future__ import annotations
@@ -24,13 +25,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mvtariff.llm.text import as_bytes
+from mvtariff.llm.near_duplicates import shingle_hashes
+from mvtariff.llm.text import as_bytes, blank_separated
 
 LEADING_TOKENS = 3
 FIELDS_FROM_TOKENS = 8
 QUARTERS = 4
-#: A template recurs if it has at least this many different surroundings.
-MIN_SURROUNDINGS = 8
+#: A template recurs if it stands in at least this many different documents.
+MIN_DOCUMENTS = 8
+#: Near copies differ in no more of the 64 bits of their fingerprints; a shingle
+#: similarity of 0.75 makes as many differ on average.
+COPY_BITS = 11
 
 _DIGITS = b"0123456789"
 _DIGIT = re.compile(rb"\d")
@@ -62,28 +67,30 @@ def template_keys(line: bytes) -> list[int]:
     return [whole, *(whole ^ quarter for quarter in quarters)]
 
 
+def fingerprint(text: bytes) -> int:
+    """64 bits, each the more frequent value of that bit in the hashes of the text's five-word shingles."""
+    shingles = shingle_hashes(blank_separated(text))
+    ones = np.unpackbits(shingles.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32)
+    return int.from_bytes(np.packbits(2 * ones > len(shingles)).tobytes(), "little")
+
+
 def _document_templates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(doc_id, template, surroundings) for every line of every document, once each."""
+    """(doc_id, template, print) for every template of every document, once each."""
     for batch in batches:
-        rows, templates, surroundings = [], [], []
+        rows, templates, prints = [], [], []
         for row, text in enumerate(as_bytes(batch.column(1))):
-            lines = [keys for line in (text or b"").split(b"\n") if (keys := template_keys(line))]
-            firsts = [0, *(keys[0] for keys in lines), 0]
-            seen = {
-                (key, (before * 3 + after) % 2**64)
-                for keys, before, after in zip(lines, firsts, firsts[2:])
-                for key in keys
-            }
-            rows += [row] * len(seen)
-            templates += [key for key, _ in seen]
-            surroundings += [around for _, around in seen]
+            seen = {key for line in (text or b"").split(b"\n") for key in template_keys(line)}
+            if seen:
+                rows += [row] * len(seen)
+                templates += seen
+                prints += [fingerprint(text)] * len(seen)
         yield pa.RecordBatch.from_arrays(
             [
                 batch.column(0).take(pa.array(rows, pa.int64())),
                 pa.array(np.array(templates, np.uint64).view(np.int64)),
-                pa.array(np.array(surroundings, np.uint64).view(np.int64)),
+                pa.array(np.array(prints, np.uint64).view(np.int64)),
             ],
-            ["doc_id", "template", "surroundings"],
+            ["doc_id", "template", "print"],
         )
 
 
@@ -105,25 +112,26 @@ def _without(texts: pa.Array, dropped: pa.Array) -> pa.Array:
 def without_recurring_lines(documents: DataFrame, n_dropped: str | None = None) -> DataFrame:
     """Documents with the lines of recurring templates taken out of ``text``.
 
-    The document with the smallest ``doc_id`` keeps its lines of a template, so
-    nothing vanishes from the corpus.  All columns stay as they are but
+    The document with the smallest ``doc_id`` keeps its lines of a template, as
+    do its near copies, so nothing vanishes from the corpus.  All columns stay as they are but
     ``text``; ``n_dropped`` names a column to add with the number of lines
     taken out.  A missing text stays missing.  Rows that share a doc_id are
     treated as one document; rows without one keep a template only if no
     document with an id has it.
     """
     templates = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        _document_templates, "doc_id long, template long, surroundings long"
+        _document_templates, "doc_id long, template long, print long"
     )
     recurring = (
         templates.groupBy("template")
-        .agg(F.countDistinct("surroundings").alias("n"), F.min("doc_id").alias("owner"))
-        .where(F.col("n") >= MIN_SURROUNDINGS)
+        .agg(F.countDistinct("print").alias("n"), F.min("doc_id").alias("owner"), F.min_by("print", "doc_id").alias("first"))
+        .where(F.col("n") >= MIN_DOCUMENTS)
         .drop("n")
     )
+    is_copy = F.bit_count(F.col("print").bitwiseXOR(F.col("first"))) <= COPY_BITS
     dropped = (
         templates.join(recurring, "template")
-        .where(~F.col("doc_id").eqNullSafe(F.col("owner")))
+        .where(~F.col("doc_id").eqNullSafe(F.col("owner")) & ~F.coalesce(is_copy, F.lit(False)))
         .groupBy(F.col("doc_id").alias("dropped_id"))
         .agg(F.collect_set("template").alias("dropped"))
     )

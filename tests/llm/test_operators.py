@@ -120,6 +120,13 @@ def test_recurring_templates_go_but_copies_and_the_first_stay(spark):
     assert all(found[i] == (copy, 0) for i in range(12, 24))
 
 
+def test_all_lines_of_a_recurring_block_go(spark):
+    block = [" ".join(prose(900 + i, 6)) for i in range(4)]
+    own = ["\n".join(" ".join(prose(10 * i + k, 12)) for k in range(3)) for i in range(12)]
+    rows = line_templates.without_recurring_lines(table(spark, ["\n".join([text, *block]) for text in own]), "gone").collect()
+    assert {r.doc_id: r.text for r in rows if r.doc_id} == {i: own[i] for i in range(1, 12)}
+
+
 def test_languages_of_held_out_texts(spark):
     vocabulary = {
         "en": "the and with that from which have this would their people about", "de": "der und nicht sich auch werden eine haben wurde sein durch über",
