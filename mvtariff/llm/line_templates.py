@@ -7,7 +7,9 @@ field.  In a line of eight tokens or more, any one quarter of the tokens after
 the leading ones may be a field as well, so "Posted by Ann in News" and "Posted
 by Bob in News" can share a template.
 
-A template recurs if it stands in many different documents.  Documents are told
+A template recurs if it stands in many different documents, or in fewer the more
+fixed words it has: short lines meet by chance, long passages do not.  A quarter
+is only known to be a field if it varies in many documents.  Documents are told
 apart by a fingerprint of all their words (Charikar, 2002), which copies share
 and near copies almost share: a document that was copied as a whole counts once,
 and the copies of a template's first document keep their lines and are left to
@@ -26,13 +28,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mvtariff.llm.near_duplicates import shingle_hashes
+from mvtariff.llm.staging import staged
 from mvtariff.llm.text import as_bytes, blank_separated
 
 LEADING_TOKENS = 3
 FIELDS_FROM_TOKENS = 8
 QUARTERS = 4
-#: A template recurs if it stands in at least this many different documents.
-MIN_DOCUMENTS = 8
+#: Different documents from which on a template recurs: the most for those of up
+#: to ``SHORT_WORDS`` fixed words or with an open quarter, one less for each word
+#: more, and two at least.
+MOST_DOCUMENTS = 8
+SHORT_WORDS = 4
 #: Near copies differ in no more of the 64 bits of their fingerprints; a shingle
 #: similarity of 0.75 makes as many differ on average.
 COPY_BITS = 11
@@ -45,8 +51,13 @@ def _digest(value: bytes) -> int:
     return int.from_bytes(blake2b(value, digest_size=8).digest(), "little")
 
 
+def _key(template: int, documents: int) -> int:
+    """The hash of a template; its last three bits say from how many documents on it recurs, less one."""
+    return template & ~7 | documents - 1
+
+
 def template_keys(line: bytes) -> list[int]:
-    """Hashes of the templates that a line matches, the one without quarters left open first.
+    """Keys of the templates that a line matches, the one without quarters left open first.
 
     A blank line matches none.
     """
@@ -55,16 +66,17 @@ def template_keys(line: bytes) -> list[int]:
         return []
     if len(line.translate(None, _DIGITS)) < len(line):
         tokens = [b"<*>" if _DIGIT.search(token) else token for token in tokens]
+    documents = min(MOST_DOCUMENTS, max(2, MOST_DOCUMENTS + SHORT_WORDS - len(tokens) + tokens.count(b"<*>")))
     leaf = b"%d " % len(tokens) + b" ".join(tokens[:LEADING_TOKENS])
     if len(tokens) < FIELDS_FROM_TOKENS:
-        return [_digest(leaf + b"\n" + b" ".join(tokens[LEADING_TOKENS:]))]
+        return [_key(_digest(leaf + b"\n" + b" ".join(tokens[LEADING_TOKENS:])), documents)]
     rest = tokens[LEADING_TOKENS:]
     size = -(-len(rest) // QUARTERS)
     quarters = [_digest(b"%d " % i + b" ".join(rest[i * size : (i + 1) * size])) for i in range(QUARTERS)]
     whole = _digest(leaf)
     for quarter in quarters:
         whole ^= quarter
-    return [whole, *(whole ^ quarter for quarter in quarters)]
+    return [_key(whole, documents), *(_key(whole ^ quarter, MOST_DOCUMENTS) for quarter in quarters)]
 
 
 def fingerprint(text: bytes) -> int:
@@ -122,10 +134,11 @@ def without_recurring_lines(documents: DataFrame, n_dropped: str | None = None)
     templates = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
         _document_templates, "doc_id long, template long, print long"
     )
+    templates = staged(templates, "templates")
     recurring = (
         templates.groupBy("template")
         .agg(F.countDistinct("print").alias("n"), F.min("doc_id").alias("owner"), F.min_by("print", "doc_id").alias("first"))
-        .where(F.col("n") >= MIN_DOCUMENTS)
+        .where(F.col("n") > F.col("template").bitwiseAND(7))
         .drop("n")
     )
     is_copy = F.bit_count(F.col("print").bitwiseXOR(F.col("first"))) <= COPY_BITS

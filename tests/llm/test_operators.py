@@ -127,6 +127,16 @@ def test_all_lines_of_a_recurring_block_go(spark):
     assert {r.doc_id: r.text for r in rows if r.doc_id} == {i: own[i] for i in range(1, 12)}
 
 
+def test_long_passages_recur_from_two_documents_on_and_short_lines_do_not(spark):
+    passage, short = " ".join(prose(800, 50)), " ".join(prose(801, 3))
+    own = [" ".join(prose(810 + i, 60)) for i in range(3)]
+    figures = [" ".join(str(100 * i + k) for k in range(12)) for i in range(3)]
+    texts = ["\n".join([own[i], passage, short, figures[i]]) for i in range(3)]
+    rows = line_templates.without_recurring_lines(table(spark, texts), "gone").collect()
+    kept = ["\n".join([own[i], short, figures[i]]) for i in range(3)]
+    assert {r.doc_id: r.text for r in rows} == {0: texts[0], 1: kept[1], 2: kept[2]}
+
+
 def test_languages_of_held_out_texts(spark):
     vocabulary = {
         "en": "the and with that from which have this would their people about", "de": "der und nicht sich auch werden eine haben wurde sein durch über",
