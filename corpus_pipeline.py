@@ -15,13 +15,15 @@ from mvtariff.llm.staging import staged
 
 #: A text goes if its closest language votes are less sure than this on the whole.
 MIN_LANGUAGE_SCORE = 0.25
+#: A text goes if it is so many standard deviations less like its language than the labelled texts.
+MOST_STRAYING = 6.0
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents written in one of the languages of the labelled documents."""
     model = language.fit(docs)
     found = docs.select(F.struct("*").alias("row"), language.identified(model, docs).alias("found"))
-    sure = (F.col("found.lang") != language.UNDETERMINED) & (F.col("found.score") >= MIN_LANGUAGE_SCORE)
+    sure = (F.col("found.lang") != language.UNDETERMINED) & (F.col("found.score") >= MIN_LANGUAGE_SCORE) & (F.col("found.straying") <= MOST_STRAYING)
     return found.where(sure).select("row.*")
 
 

@@ -6,6 +6,11 @@ support vector machines first vote, one against one, on the language family;
 one-versus-one machines trained only within that family then pick the language.
 A text is the square root of its relative letter-trigram counts, hashed to
 ``FEATURES`` numbers; every trigram of the text counts.
+
+A vote always has a winner, also for junk and for languages it does not know.
+So the mean log frequency of a text's trigrams in the chosen language is compared
+with that of the labelled texts: how far it strays tells if the text is in that
+language at all.
 """
 
 from __future__ import annotations
@@ -27,6 +32,10 @@ FEATURES = 4096
 SAMPLE_PER_LANGUAGE = 600
 #: Upper bound of a machine's dual weights (the C of a linear SVM).
 COST = 50.0
+#: Share of a text that a trigram has in a language where it was never seen.
+UNSEEN_SHARE = 1e-3
+#: Neighbouring trigrams share letters, so a text tells less than as many independent ones.
+OVERLAP = 3
 #: Family of each language code; a code that is not listed is a family of its own.
 FAMILIES = {
     "germanic": "af da de en fy is lb nb nl nn no sv yi",
@@ -102,24 +111,55 @@ class Vote:
         return self.classes[best], 1 / (1 + np.exp(-3 * np.clip(min(margins[best], default=10.0), -50, 50)))
 
 
+@dataclass
+class Likeness:
+    """Log frequencies of a language's trigrams, and what its own texts reach on average under them."""
+
+    logs: np.ndarray
+    middle: float
+    spread: float
+    variance: float
+
+    @classmethod
+    def fit(cls, rows: np.ndarray) -> Likeness:
+        """Each half of the texts is measured by the other; medians keep wrong labels from counting."""
+        shares, half = rows * rows, np.arange(len(rows)) % 2 == 0
+
+        def logs(texts: np.ndarray) -> np.ndarray:
+            summed = texts.sum(axis=0) + UNSEEN_SHARE
+            return np.log(summed / summed.sum())
+
+        own = logs(shares)
+        means = np.concatenate([shares[half] @ logs(shares[~half]), shares[~half] @ logs(shares[half])]) if len(rows) > 1 else shares @ own
+        middle = float(np.median(means))
+        return cls(own, middle, 1.4826 * float(np.median(np.abs(means - middle))), float(np.exp(own) @ (own - np.exp(own) @ own) ** 2))
+
+    def straying(self, row: np.ndarray) -> float:
+        """How many standard deviations a text lies below the language's own; one of few trigrams may lie lower."""
+        deviation = np.sqrt(self.spread**2 + OVERLAP * self.variance / max(1, np.count_nonzero(row)))
+        return float((self.middle - (row * row) @ self.logs) / max(deviation, 1e-9))
+
+
 @dataclass
 class LanguageModel:
-    """A vote between families and one within each family."""
+    """A vote between families, one within each family, and what each language looks like."""
 
     families: Vote
     languages: dict[str, Vote]
+    likeness: dict[str, Likeness]
 
     @classmethod
     def fit(cls, rows: np.ndarray, labels: list[str]) -> LanguageModel:
         family = {code: name for name, codes in FAMILIES.items() for code in codes.split()}
         codes, names = np.array(labels), np.array([family.get(x, x) for x in labels])
-        return cls(Vote.fit(rows, names), {name: Vote.fit(rows[names == name], codes[names == name]) for name in set(names.tolist())})
+        return cls(Vote.fit(rows, names), {name: Vote.fit(rows[names == name], codes[names == name]) for name in set(names.tolist())},
+                   {code: Likeness.fit(rows[codes == code]) for code in set(labels)})
 
-    def predict(self, text: bytes) -> tuple[str, float]:
+    def predict(self, text: bytes) -> tuple[str, float, float]:
         row = features(text)
         family, sure = self.families.winner(row)
         language, surer = self.languages[family].winner(row)
-        return language, sure * surer
+        return language, sure * surer, self.likeness[language].straying(row)
 
 
 def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -150,18 +190,22 @@ def has_letter(text: str) -> Column:
 
 
 def identified(model: LanguageModel | None, documents: DataFrame) -> Column:
-    """A column ``struct<lang, score>`` for the ``text`` of each document.
+    """A column ``struct<lang, score, straying>`` for the ``text`` of each document.
 
-    A missing text, one without a letter, and every text if there is no model
-    is ``und`` with score 0.
+    ``straying`` is how many standard deviations the text is less like the
+    language than the labelled texts are.  A missing text, one without a letter,
+    and every text if there is no model is ``und`` with score 0.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def predict(texts: pa.Array) -> pa.Array:
-        found = [shared.value.predict(text) if text is not None and shared.value else (UNDETERMINED, 0.0) for text in as_bytes(texts)]
-        return pa.StructArray.from_arrays([pa.array([x for x, _ in found], pa.string()), pa.array([y for _, y in found], pa.float64())], ["lang", "score"])
+        found = [shared.value.predict(text) if text is not None and shared.value else (UNDETERMINED, 0.0, 0.0) for text in as_bytes(texts)]
+        langs, scores, straying = zip(*found) if found else ((), (), ())
+        return pa.StructArray.from_arrays(
+            [pa.array(langs, pa.string()), pa.array(scores, pa.float64()), pa.array(straying, pa.float64())], ["lang", "score", "straying"]
+        )
 
-    return F.arrow_udf(predict, "struct<lang: string, score: double>")(F.when(has_letter("text"), F.col("text")))
+    return F.arrow_udf(predict, "struct<lang: string, score: double, straying: double>")(F.when(has_letter("text"), F.col("text")))
 
 
 def language_report(documents: DataFrame) -> DataFrame:

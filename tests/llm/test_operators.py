@@ -152,6 +152,23 @@ def test_languages_of_held_out_texts(spark):
     assert {(r.lang_pred, r.score) for r in rows if r.doc_id >= 240} == {("und", 0.0)}
 
 
+def test_texts_in_no_known_language_go(spark):
+    vocabulary = {
+        "en": "the and with that from which have this would their people about", "de": "der und nicht sich auch werden eine haben wurde sein durch über",
+        "fr": "les des est dans pour qui avec sont cette mais nous être", "es": "los las del que para una con por más como pero está",
+    }
+    draw, texts, langs = random.Random(9), [], {}
+    for i in range(240):
+        langs[i] = draw.choice(list(vocabulary))
+        texts.append(" ".join(draw.choices(vocabulary[langs[i]].split(), k=40)))
+    # Made up for this test: random letters, Finnish, Russian, and short clean texts.
+    others = ["".join(draw.choices("abcdefghijklmnopqrstuvwxyz   ", k=200)), "tämä on suomenkielinen lause jota ei pitäisi hyväksyä koska kieli on toinen", "это предложение написано на другом языке"]
+    short = ["people have this", "werden nicht sein", "avec nous", "para una"]
+    documents = table(spark, texts + others + short, langs | {i: None for i in range(240, 247)})
+    documents = documents.withColumn("lang", F.when(F.col("doc_id") < 240, F.col("lang")))
+    assert {r.doc_id for r in corpus_pipeline.known_language(spark, documents, "").collect()} == set(range(247)) - {240, 241, 242}
+
+
 def test_mixture_reaches_its_weights_and_loses_nothing(spark):
     sizes = {"big": 900, "middle": 300, "small": 30}
     sources = dict(enumerate(s for s, n in sizes.items() for _ in range(n)))
