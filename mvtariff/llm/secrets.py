@@ -27,6 +27,7 @@ KNOWN = {
 RANDOM = "random"
 #: A run that may be a secret: letters and digits together, 20 characters or more.
 _RUN = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[0-9+/_-]*[A-Za-z])[A-Za-z0-9+/_-]{20,}"
+_PART = r"^(?=.*[0-9])(?=.*[A-Za-z]).{20,}$"
 #: Encodings by their alphabets in order, with the number of equal bins for the
 #: chi-squared test; the first whose alphabet holds every character is inferred.
 ENCODINGS = {
@@ -69,6 +70,28 @@ def _spans(kind: str, rank: int, pattern: str, group: int, least: int) -> Column
     return F.when(text.rlike(pattern), spans).otherwise(none)
 
 
+def _parts(run: Column, separators: str) -> Column:
+    """The parts of a run between separators that may be secrets, with their places."""
+    def follow(so_far: Column, part: Column) -> Column:
+        end = so_far["at"] + F.char_length(part)
+        span = F.struct(so_far["at"].alias("start"), run["rank"].alias("rank"), run["kind"].alias("kind"), end.alias("end"), part.alias("run"))
+        found = F.when(part.rlike(_PART), F.array_append(so_far["spans"], span)).otherwise(so_far["spans"]).cast(_SPAN)
+        return F.struct((end + 1).alias("at"), found.alias("spans"))
+
+    start = F.struct(run["start"].alias("at"), F.array().cast(_SPAN).alias("spans"))
+    return F.aggregate(F.split(run["run"], separators, -1), start, follow, lambda so_far: so_far["spans"])
+
+
+def _in_one_encoding(run: Column) -> Column:
+    """A run, or its parts if it mixes the signs of both base64 alphabets, as a path around a key does.
+
+    It is split at the signs of paths; if that leaves no part long enough, the
+    key itself may hold them, and the run is split at the others.
+    """
+    mixed, at_slashes = run["run"].rlike("[+/]") & run["run"].rlike("[_-]"), _parts(run, "[+/]")
+    return F.when(~mixed, F.array(run)).when(F.size(at_slashes) > 0, at_slashes).otherwise(_parts(run, "[_-]")).cast(_SPAN)
+
+
 def _upper_tail(z: Column) -> Column:
     """P(Z > z) of a standard normal for z of any sign (Abramowitz and Stegun, 26.2.17)."""
     t = 1 / (1 + 0.2316419 * F.abs(z))
@@ -143,7 +166,7 @@ def secrets(documents: DataFrame) -> DataFrame:
     spans = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).select(
         "doc_id", F.array_sort(F.concat(*kinds)).alias("known"), _spans(RANDOM, len(KNOWN), _RUN, 0, 20).alias("runs")
     )
-    unknown = F.filter("runs", lambda r: ~F.exists("known", lambda k: (k["start"] < r["end"]) & (r["start"] < k["end"])))
+    unknown = F.filter(F.flatten(F.transform("runs", _in_one_encoding)), lambda r: ~F.exists("known", lambda k: (k["start"] < r["end"]) & (r["start"] < k["end"])))
     spans = staged(spans.withColumn("runs", unknown), "spans").withColumn("key", F.xxhash64("doc_id", "runs"))
     runs = spans.select("key", F.explode("runs").alias("span")).distinct().select("key", "span", "span.run")
     test = F.concat_ws(":", "encoding", F.floor(F.log2("n")))

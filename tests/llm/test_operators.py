@@ -226,6 +226,16 @@ def test_secret_places(spark):
     assert rows == {0: "assign:2:27", 1: "", 2: "access:0:20", 3: "hex:2:34", 4: "random:4:52", 5: "", 6: ""}
 
 
+def test_keys_within_paths(spark):
+    # Made-up keys, for this test only.
+    draw = random.Random(4)
+    token = "".join(draw.choices(string.ascii_letters + string.digits, k=48))
+    sliced = "/".join(token[i : i + 12] for i in range(0, 48, 12))
+    texts = [f"é services/my-app/{token} end", f"my-app-{sliced}", "services/my-app/some-long-name-of-a-page-1/and-more"]
+    rows = {r.doc_id: r.spans for r in secrets.secret_report(table(spark, texts)).collect()}
+    assert (rows[0], rows[1]) == ("random:18:66", "random:7:58")
+
+
 def test_main_text_without_the_rest_of_the_page(spark):
     page = """<html><head><title>T</title><style>p{}</style></head><body><header>Site</header><nav><a href=x>Home</a></nav>
     <div class="cookie-notice">We use cookies</div><div id=main><h1>Title &amp; more</h1><p>First <b>bold</b>
