@@ -34,10 +34,16 @@ def own_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
-    kept = near_duplicates.near_duplicates(docs).where("kept").select(F.col("doc_id").alias("kept_id")).distinct()
-    rows = docs.select(F.struct("*").alias("row"))
-    return rows.join(kept, F.col("row.doc_id").eqNullSafe(F.col("kept_id")), "left_semi").select("row.*")
+    """Keep one document of each group of near duplicates.
+
+    Rows are numbered anew if a ``doc_id`` is missing or repeated, so that each
+    is compared and kept on its own.
+    """
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("key"))
+    if not rows.groupBy("key").count().where("count > 1 or key is null").isEmpty():
+        rows = staged(rows.withColumn("key", F.monotonically_increasing_id()), "numbered")
+    kept = near_duplicates.near_duplicates(rows.select(F.col("key").alias("doc_id"), "row.text")).where("kept")
+    return rows.join(kept.select(F.col("doc_id").alias("key")), "key", "left_semi").select("row.*")
 
 
 def unseen_in_tests(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

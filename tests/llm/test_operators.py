@@ -87,6 +87,13 @@ def test_large_buckets_are_compared_in_blocks(spark, monkeypatch):
     assert {r.doc_id: r.component_id for r in rows} == expected
 
 
+def test_one_row_stays_of_each_group_without_unique_ids(spark):
+    one, other, third = (" ".join(prose(i, 40)) for i in range(3))
+    rows = [(1, one), (1, one), (1, other), (None, third), (None, third), (None, other), (2, one)]
+    documents = spark.createDataFrame([(i, text, "en", "a", len(text)) for i, text in rows], SCHEMA)
+    assert sorted(r.text for r in corpus_pipeline.one_of_each(spark, documents, "").collect()) == sorted([one, other, third])
+
+
 def test_components_of_a_long_path(spark):
     from mvtariff.llm.components import connected_components
 
