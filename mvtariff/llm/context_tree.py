@@ -7,7 +7,10 @@ mixed with the weights that context-tree weighting gives them (Willems,
 Shtarkov and Tjalkens, 1995), computed once over the whole training text.
 
 A tree is stored as its byte sequences: sorted numbers made of a context and the
-byte after it, with running counts, from which every node's counts are read.
+byte after it, with running counts, from which every node's counts are read.  What
+follows contexts that end in different bytes only meets at the shortest contexts,
+so a large tree can be grown in parts: each from all sequences with the same last
+``TOP_DEPTH`` bytes of context, and the top, of bounded size, from their sums.
 """
 
 from __future__ import annotations
@@ -17,10 +20,13 @@ from dataclasses import dataclass
 import numpy as np
 
 DEPTH = 5
+TOP_DEPTH = 2
+ALL, PARTS, TOP = range(DEPTH, -1, -1), range(DEPTH, TOP_DEPTH - 1, -1), range(TOP_DEPTH - 1, -1, -1)
 #: What stands before and after every text.
 BEFORE, AFTER = b"\n" * DEPTH, b"\x00"
 
 _EMPTY = np.uint64(2**64 - 1)
+_SLICE = 1 << 17
 
 
 def sequences(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -55,23 +61,29 @@ def _mask(depth: int, bits: int = 8) -> np.uint64:
 
 @dataclass
 class ContextTree:
-    """Sorted sequences and running counts by depth; node numbers and log weights by depth and bit."""
+    """Some depths of a tree, deepest first.
 
-    keys: list[np.ndarray]
-    totals: list[np.ndarray]
+    Sorted sequences and running counts by depth; node numbers and log weights by
+    depth and bit; node numbers and log probabilities of the last depth by bit.
+    """
+
+    depths: range
+    keys: dict[int, np.ndarray]
+    totals: dict[int, np.ndarray]
     nodes: dict[tuple[int, int], tuple[np.ndarray, np.ndarray]]
+    last: list[tuple[np.ndarray, np.ndarray]]
 
     @classmethod
-    def fit(cls, keys: np.ndarray, counts: np.ndarray) -> ContextTree:
-        """A tree from distinct sequences of full depth and their counts."""
-        tree = cls([], [], {})
-        for depth in range(DEPTH + 1):
+    def fit(cls, keys: np.ndarray, counts: np.ndarray, depths: range = ALL, deeper: list | None = None) -> ContextTree:
+        """A tree from distinct sequences and their counts; ``deeper`` is the ``last`` of the depths below these."""
+        tree = cls(depths, {}, {}, {}, [])
+        for depth in depths:
             own, where = np.unique(keys & _mask(depth), return_inverse=True)
-            tree.keys.append(own)
-            tree.totals.append(np.concatenate([[0.0], np.cumsum(np.bincount(where, counts, len(own)))]))
+            tree.keys[depth] = own
+            tree.totals[depth] = np.concatenate([[0.0], np.cumsum(np.bincount(where, counts, len(own)))])
         for bit in range(8):
-            below_ids, below = None, None
-            for depth in range(DEPTH, -1, -1):
+            below_ids, below = deeper[bit] if deeper else (None, None)
+            for depth in depths:
                 ids = np.unique(tree.keys[depth] >> np.uint64(8 - bit))
                 ones = tree._count(depth, bit + 1, (ids << np.uint64(1)) | np.uint64(1))
                 estimate = _log_estimate(tree._count(depth, bit, ids) - ones, ones)
@@ -82,6 +94,7 @@ class ContextTree:
                     weighted = np.logaddexp(estimate, split) - np.log(2)
                     tree.nodes[depth, bit] = ids, np.clip(estimate - split, -40, 40).astype(np.float32)
                 below_ids, below = ids, weighted
+            tree.last.append((below_ids, below))
         return tree
 
     def _count(self, depth: int, bits: int, ids: np.ndarray) -> np.ndarray:
@@ -89,38 +102,44 @@ class ContextTree:
         keys, totals, shift = self.keys[depth], self.totals[depth], np.uint64(8 - bits)
         return totals[np.searchsorted(keys, (ids + np.uint64(1)) << shift)] - totals[np.searchsorted(keys, ids << shift)]
 
-    def log10(self, keys: np.ndarray) -> np.ndarray:
-        """Log10 probability of the last byte of each sequence after its context.
+    def mixtures(self, keys: np.ndarray, deeper: np.ndarray | None = None) -> np.ndarray:
+        """Probability of each bit of the last byte of each sequence, going on from that of the depths below.
 
         A context that was never seen has no node; the mixture starts at the
-        longest that was.
+        longest that was, and is NaN before.
         """
-        result = np.zeros(len(keys))
-        totals = [self._count(depth, 0, (keys & _mask(depth)) >> np.uint64(8)) for depth in range(DEPTH + 1)]
-        for bit in range(8):
-            mixed = np.full(len(keys), 0.5)
-            seen = np.zeros(len(keys), bool)
-            for depth in range(DEPTH, -1, -1):
+        mixtures = np.full((8, len(keys)), np.nan) if deeper is None else deeper.copy()
+        if not len(self.keys[self.depths[0]]):
+            return mixtures
+        totals = {depth: self._count(depth, 0, (keys & _mask(depth)) >> np.uint64(8)) for depth in self.depths}
+        for bit, mixed in enumerate(mixtures):
+            for depth in self.depths:
                 ids, total = (keys & _mask(depth)) >> np.uint64(8 - bit), totals[depth]
-                same = self._count(depth, bit + 1, (keys & _mask(depth)) >> np.uint64(7 - bit))
-                estimate = (same + 0.5) / (total + 1)
-                if depth < DEPTH:
+                ones = self._count(depth, bit + 1, (keys & _mask(depth)) >> np.uint64(7 - bit))
+                estimate = (ones + 0.5) / (total + 1)
+                if (depth, bit) in self.nodes:
                     numbers, weights = self.nodes[depth, bit]
                     weight = np.exp(weights[np.minimum(np.searchsorted(numbers, ids), len(numbers) - 1)].astype(np.float64))
-                    estimate = np.where(seen, (weight * estimate + mixed) / (weight + 1), estimate)
-                mixed = np.where(total > 0, estimate, mixed)
-                seen |= total > 0
-                totals[depth] = same
-            result += np.log10(mixed)
+                    estimate = np.where(np.isnan(mixed), estimate, (weight * estimate + mixed) / (weight + 1))
+                mixed[:] = np.where(total > 0, estimate, mixed)
+                totals[depth] = ones
+        return mixtures
+
+    def log10(self, keys: np.ndarray, part: ContextTree | None = None) -> np.ndarray:
+        """Log10 probability of the last byte of each sequence after its context; ``part`` has the depths below."""
+        result = np.zeros(len(keys))
+        for start in range(0, len(keys), _SLICE):
+            some = keys[start : start + _SLICE]
+            mixed = self.mixtures(some, part.mixtures(some) if part else None)
+            result[start : start + _SLICE] = np.log10(np.where(np.isnan(mixed), 0.5, mixed)).sum(axis=0)
         return result
 
 
 class Scorer:
-    """Code lengths of whole texts: a hash table of the tree's own sequences, the tree for all others."""
+    """Code lengths of whole texts by a hash table of sequences."""
 
-    def __init__(self, tree: ContextTree, values: np.ndarray):
-        """``values`` are the log10 probabilities of the tree's sequences of full depth."""
-        self.tree, keys = tree, tree.keys[DEPTH]
+    def __init__(self, keys: np.ndarray, values: np.ndarray):
+        """``values`` are the log10 probabilities of the distinct sequences ``keys``."""
         self.bits = max(10, int(len(keys)).bit_length() + 1)
         self.keys = np.full(1 << self.bits, _EMPTY)
         self.values = np.zeros(1 << self.bits, np.float32)
@@ -137,25 +156,24 @@ class Scorer:
         hashed = (keys * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - self.bits)
         return (hashed.astype(np.int64) + step) & ((1 << self.bits) - 1)
 
-    def log10(self, texts: list[bytes]) -> np.ndarray:
-        """Log10 probability of each text and its end."""
+    def log10(self, texts: list[bytes]) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
+        """Log10 probability of each text and its end without the sequences not in the table; those, with their counts."""
         if not texts:
-            return np.zeros(0)
+            return np.zeros(0), []
         keys, starts = sequences(texts)
         slots = self._slots(keys, 0)
         found, values = self.keys[slots], self.values[slots].astype(np.float64)
         left = np.flatnonzero(found != keys)
-        unseen, step = [left[found[left] == _EMPTY]], 1
+        others, step = [left[found[left] == _EMPTY]], 1
         left = left[found[left] != _EMPTY]
         while len(left):
             slots = self._slots(keys[left], step)
             found = self.keys[slots]
             same = found == keys[left]
             values[left[same]] = self.values[slots[same]]
-            unseen.append(left[found == _EMPTY])
+            others.append(left[found == _EMPTY])
             left, step = left[~same & (found != _EMPTY)], step + 1
-        missing = np.concatenate(unseen)
-        if len(missing):
-            distinct, where = np.unique(keys[missing], return_inverse=True)
-            values[missing] = self.tree.log10(distinct)[where]
-        return np.add.reduceat(values, starts)
+        missing = np.sort(np.concatenate(others))
+        values[missing] = 0
+        by_text = np.split(keys[missing], np.searchsorted(missing, starts[1:]))
+        return np.add.reduceat(values, starts), [np.unique(some, return_counts=True) for some in by_text]

@@ -3,6 +3,9 @@
 Two scores are given: the log10 probability of the bytes of a text under
 context-tree weighting (:mod:`mvtariff.llm.context_tree`), and that of its words
 under add-one word frequencies.  Both count every training document whole.
+
+The model is a table of all byte sequences of the corpus with their
+probabilities.  Every task holds the most frequent; the others are joined.
 """
 
 from __future__ import annotations
@@ -18,13 +21,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mvtariff.llm.context_tree import DEPTH, ContextTree, Scorer, sequences
+from mvtariff.llm.context_tree import PARTS, TOP, TOP_DEPTH, ContextTree, Scorer, sequences
 from mvtariff.llm.staging import staged
 from mvtariff.llm.text import as_bytes
 
-#: Byte sequences that the model holds, at most; of a longer list, the rarest go
-#: and are predicted from shorter contexts.
-MODEL_SEQUENCES = 1 << 21
+#: Frequent byte sequences whose probabilities every task holds, at most; the others are joined.
+FREQUENT_SEQUENCES = 1 << 21
+#: Byte sequences in a part of the model that one task computes, on average.
+PART_SEQUENCES = 1 << 18
 #: Frequent words whose counts every task holds, at most; the others are joined.
 FREQUENT_WORDS = 1 << 18
 LONGEST_FREQUENT_WORD = 64
@@ -34,16 +38,15 @@ _DISTINCT_WORDS = 300_000
 
 
 @dataclass
-class SequenceModel:
-    """Sequences and counts, as sent to the executors; each Python worker grows its tree once."""
+class FrequentSequences:
+    """Sequences and log10 probabilities, as sent to the executors; each Python worker makes its table once."""
 
     keys: np.ndarray
-    counts: np.ndarray
+    values: np.ndarray
 
     @cached_property
     def scorer(self) -> Scorer:
-        tree = ContextTree.fit(self.keys.astype(np.uint64), self.counts.astype(np.float64))
-        return Scorer(tree, tree.log10(tree.keys[DEPTH]))
+        return Scorer(self.keys.astype(np.uint64), self.values)
 
 
 def _chunks(texts: list[bytes | None]) -> Iterator[list[bytes]]:
@@ -60,10 +63,52 @@ def _chunks(texts: list[bytes | None]) -> Iterator[list[bytes]]:
 
 
 def _sequence_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(item, n, learned) for the sequences of ``(text, training)``: how often in all texts and in those for training."""
     for batch in batches:
-        for chunk in _chunks(as_bytes(batch.column(0))):
-            keys, counts = np.unique(sequences(chunk)[0], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(keys.astype(np.int64)), pa.array(counts)], ["item", "n"])
+        texts, training = as_bytes(batch.column(0)), batch.column(1).to_pylist()
+        for kind in (True, False):
+            for chunk in _chunks([text for text, learn in zip(texts, training) if bool(learn) == kind]):
+                keys, counts = np.unique(sequences(chunk)[0], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(keys.astype(np.int64)), pa.array(counts), pa.array(counts * kind)], ["item", "n", "learned"])
+
+
+def _part(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray, ContextTree] | None:
+    """The sequences of a partition, how often each stands in all texts, and their part of the tree."""
+    table = pa.Table.from_batches(held) if (held := list(batches)) else None
+    if not table:
+        return None
+    keys, learned = table["item"].to_numpy().astype(np.uint64), table["learned"].to_numpy()
+    return keys, table["n"].to_numpy(), ContextTree.fit(keys[learned > 0], learned[learned > 0].astype(np.float64), PARTS)
+
+
+def _part_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(bit, node, value): log probabilities of a part of the tree, summed by the nodes of the top that they hang from."""
+    if part := _part(batches):
+        for bit, (ids, values) in enumerate(part[2].last):
+            nodes, where = np.unique(ids & np.uint64((1 << (8 * (TOP_DEPTH - 1) + bit)) - 1), return_inverse=True)
+            sums = np.bincount(where, values, len(nodes))
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(nodes), bit)), pa.array(nodes.astype(np.int64)), pa.array(sums)], ["bit", "node", "value"])
+
+
+def sequence_values(documents: DataFrame, training: Column) -> DataFrame:
+    """``(item, n, value)`` for every sequence of the texts: its count, and its log10 probability after those for training."""
+    counted = documents.select("text", training.alias("training")).mapInArrow(_sequence_counts, "item long, n long, learned long")
+    counts = staged(counted.groupBy("item").agg(F.sum("n").alias("n"), F.sum("learned").alias("learned")), "sequences")
+    context = F.shiftright("item", 8).bitwiseAND(256**TOP_DEPTH - 1)
+    parts = counts.repartition(counts.count() // PART_SEQUENCES + 1, context)
+    sums = parts.mapInArrow(_part_sums, "bit long, node long, value double").groupBy("bit", "node").agg(F.sum("value").alias("value")).toArrow()
+    bits, nodes, values = (sums[name].to_numpy() for name in ("bit", "node", "value"))
+    short = counts.where("learned > 0").groupBy(F.col("item").bitwiseAND(256**TOP_DEPTH - 1).alias("item")).agg(F.sum("learned").alias("n")).toArrow()
+    deeper = [(nodes[bits == bit].astype(np.uint64), values[bits == bit]) for bit in range(8)]
+    tree = ContextTree.fit(short["item"].to_numpy().astype(np.uint64), short["n"].to_numpy().astype(np.float64), TOP, deeper)
+    top = documents.sparkSession.sparkContext.broadcast(tree)
+
+    def valued(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if part := _part(batches):
+            keys, n, tree = part
+            yield pa.RecordBatch.from_arrays([pa.array(keys.astype(np.int64)), pa.array(n), pa.array(top.value.log10(keys, tree))], ["item", "n", "value"])
+
+    return staged(parts.mapInArrow(valued, "item long, n long, value double"), "values")
 
 
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -95,7 +140,8 @@ def most_frequent(counts: DataFrame, most: int) -> DataFrame:
 
 
 def _scored(scorer: Scorer, frequent: dict[bytes, float], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per text: its score, its words, those that are frequent with their summed log10(count + 1), and the rest."""
+    """Per text: the score of its frequent sequences and the others; its words, those that are frequent with their summed log10(count + 1), and the rest."""
+    others_type = pa.list_(pa.struct([("item", pa.int64()), ("times", pa.int64())]))
     rare_type = pa.list_(pa.struct([("word", pa.binary()), ("times", pa.int64())]))
     for batch in batches:
         row = 0
@@ -109,12 +155,14 @@ def _scored(scorer: Scorer, frequent: dict[bytes, float], batches: Iterator[pa.R
                 known.append(len(tokens) - len(rare))
                 sums.append(math.fsum(filter(None, values)))
                 rest.append([{"word": word, "times": times} for word, times in Counter(rare).items()])
+            scores, others = scorer.log10(chunk)
+            others = [[{"item": item, "times": n} for item, n in zip(items.tolist(), times.tolist())] for items, times in others]
             yield pa.RecordBatch.from_arrays(
                 [
-                    batch.column(0).slice(row, len(chunk)), pa.array(scorer.log10(chunk)), pa.array(words, pa.int64()),
+                    batch.column(0).slice(row, len(chunk)), pa.array(scores), pa.array(others, others_type), pa.array(words, pa.int64()),
                     pa.array(known, pa.int64()), pa.array(sums, pa.float64()), pa.array(rest, rare_type),
                 ],
-                ["doc_id", "score", "n_words", "n_frequent", "frequent_sum", "rare"],
+                ["doc_id", "score", "others", "n_words", "n_frequent", "frequent_sum", "rare"],
             )
             row += len(chunk)
 
@@ -131,9 +179,9 @@ def likelihoods(documents: DataFrame, training: Column) -> DataFrame:
     """
     spark = documents.sparkSession
     learned = documents.where(training).select("text")
-    grams = staged(learned.mapInArrow(_sequence_counts, "item long, n long").groupBy("item").agg(F.sum("n").alias("n")), "sequences")
-    held = most_frequent(grams, MODEL_SEQUENCES).toArrow()
-    model = spark.sparkContext.broadcast(SequenceModel(held["item"].to_numpy(), held["n"].to_numpy()))
+    values = sequence_values(documents, training)
+    held = most_frequent(values, FREQUENT_SEQUENCES).select("item", "value").toArrow()
+    model = spark.sparkContext.broadcast(FrequentSequences(held["item"].to_numpy(), held["value"].to_numpy()))
     vocabulary = staged(learned.mapInArrow(_word_counts, "item string, n long").groupBy("item").agg(F.sum("n").alias("n")), "words")
     n_texts = learned.count()
     n_words, n_distinct = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
@@ -147,7 +195,7 @@ def likelihoods(documents: DataFrame, training: Column) -> DataFrame:
 
     doc_id = documents.schema["doc_id"].dataType.simpleString()
     scored = documents.select("doc_id", "text").mapInArrow(
-        score, f"doc_id {doc_id}, score double, n_words long, n_frequent long, frequent_sum double, rare array<struct<word: binary, times: long>>"
+        score, f"doc_id {doc_id}, score double, others array<struct<item: long, times: long>>, n_words long, n_frequent long, frequent_sum double, rare array<struct<word: binary, times: long>>"
     )
     scored = staged(scored, "scores")
     key = F.xxhash64("doc_id", "score", "n_words").alias("key")
@@ -155,15 +203,17 @@ def likelihoods(documents: DataFrame, training: Column) -> DataFrame:
     joined = rare.join(vocabulary, "item").groupBy("key").agg(
         F.sum("times").alias("n_rare"), F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("rare_sum")
     )
+    others = scored.select(key, F.explode("others").alias("o")).select("key", "o.item", "o.times").distinct()
+    others = others.join(values, "item").groupBy("key").agg(F.sum(F.col("times") * F.col("value")).alias("others_score"))
     n_tokens = F.col("n_words") + 1
     base = F.col("frequent_sum") + F.coalesce("rare_sum", F.lit(0.0)) + math.log10(n_texts + 1) - n_tokens * math.log10(train_tokens + distinct + 1)
-    return scored.drop("rare").withColumn("key", key).join(joined, "key", "left").select(
+    return scored.drop("rare", "others").withColumn("key", key).join(joined, "key", "left").join(others, "key", "left").select(
         "doc_id",
         n_tokens.alias("n_tokens"),
         (F.col("n_frequent") + F.coalesce("n_rare", F.lit(0)) + int(n_texts > 0)).alias("n_known"),
         F.lit(train_tokens).cast("long").alias("train_tokens"),
         base.alias("base_score"),
-        "score",
+        (F.col("score") + F.coalesce("others_score", F.lit(0.0))).alias("score"),
     )
 
 

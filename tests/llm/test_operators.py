@@ -202,6 +202,22 @@ def test_likelihood_is_a_distribution_and_learns(spark):
     assert scores[3] > scores[20] / 5
 
 
+def test_rare_sequences_count_in_full(spark, monkeypatch):
+    import numpy as np
+
+    from mvtariff.llm.context_tree import ContextTree, sequences
+
+    texts = [" ".join(prose(i, 60)) for i in range(12)] + ["ünseen wörds", ""]
+    keys, counts = np.unique(sequences([t.encode() for t in texts[:9]])[0], return_counts=True)
+    tree = ContextTree.fit(keys, counts)
+    expected = {i: tree.log10(sequences([t.encode()])[0]).sum() for i, t in enumerate(texts)}
+    monkeypatch.setattr(likelihood, "PART_SEQUENCES", 500)
+    for held in (likelihood.FREQUENT_SEQUENCES, 100):
+        monkeypatch.setattr(likelihood, "FREQUENT_SEQUENCES", held)
+        rows = likelihood.likelihoods(table(spark, texts), F.col("doc_id") < 9).collect()
+        assert {r.doc_id: r.score for r in rows} == pytest.approx(expected, rel=1e-5)
+
+
 def test_quality_measures_and_host_verdicts(spark):
     texts = ["a b c a b c a b", "x y z", "one\none\n\n\ntwo # $", None, " ".join(prose(4, 90)), " ".join(prose(5, 9) * 9)]
     for row in quality.quality_report(table(spark, texts)).collect():
