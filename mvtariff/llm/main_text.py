@@ -6,8 +6,10 @@ Song and Liao, 2011), and the container whose children have the largest sum of
 densities holds the main text.  Its neighbours on the path up to the body
 belong to the text too if they are no less dense than that path.
 
-Parts that are never main text, such as menus, footers, forms and scripts, are
-left out by their tag, role, class or id before densities are taken.
+Parts that are never main text, such as menus, footers and scripts, are left out
+by their tag before densities are taken.  Forms, and elements with a telling role,
+class or id, are left out too, unless they seem to hold the main text, as a form
+around a whole page does; then their density decides.
 """
 
 from __future__ import annotations
@@ -24,14 +26,18 @@ from pyspark.sql import functions as F
 
 #: Elements whose content is not main text.
 LEFT_OUT = frozenset(
-    "head script style noscript template nav footer aside form button select textarea iframe object svg canvas audio video dialog menu".split()
+    "head script style noscript template nav footer aside button select textarea iframe object svg canvas audio video dialog menu".split()
 )
-#: Words in the class, id or role of elements whose content is not main text.
+#: Names (class, id or role) of elements whose content is rarely main text; names made of several of these words count too.
 LEFT_OUT_NAMES = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies disclaimer"
     " disqus footer header masthead menu modal nav navbar navigation newsletter notice notices pagination popup promo promoted"
     " related replies share sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Words that may stand beside those in a name.
+PLACES = frozenset("area bar block bottom box left list main page right section site top".split())
+#: Names of what readers wrote, which may be longer than the main text.
+READERS_NAMES = frozenset("comment comments disqus replies".split())
 CONTAINERS = frozenset("html body main article section div center td th table tbody blockquote".split())
 BLOCKS = CONTAINERS | frozenset(
     "p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd pre tr thead tfoot caption figure figcaption address header footer nav aside form fieldset details summary hr".split()
@@ -49,6 +55,7 @@ class _Page(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.tags, self.parents, self.out = ["html"], [0], [False]
+        self.doubtful: dict[int, bool] = {}
         self.stack, self.open, self.block = [0], Counter(), 0
         self.texts: list[tuple[int, int, str]] = []
 
@@ -59,11 +66,34 @@ class _Page(HTMLParser):
             if closed == tag:
                 return
 
-    def _is_left_out(self, tag: str, attributes: list) -> bool:
-        if tag in LEFT_OUT or tag == "header" and not self.open["article"]:
-            return True
+    def _doubt(self, tag: str, attributes: list) -> None:
+        """Note if the newest element is rarely main text, and if readers wrote it."""
+        if tag in ("html", "body", "article", "main"):
+            return
         names = " ".join(value for key, value in attributes if value and key in ("class", "id", "role"))
-        return bool(names) and tag not in ("html", "body", "article", "main") and not LEFT_OUT_NAMES.isdisjoint(_NAME.findall(names.lower()))
+        words = [set(_NAME.findall(name)) for name in names.lower().split()]
+        told = [some for some in words if some & LEFT_OUT_NAMES and some <= LEFT_OUT_NAMES | PLACES]
+        if told or tag == "form" or tag == "header" and not self.open["article"]:
+            self.doubtful[len(self.tags) - 1] = any(some & READERS_NAMES for some in told)
+
+    def settle(self) -> None:
+        """Leave out the doubtful elements without two of three signs: an article, no article elsewhere, most of the text."""
+        if not self.doubtful:
+            return
+        chars, articles, inside = [0] * len(self.tags), [tag in ("article", "main") for tag in self.tags], [False] * len(self.tags)
+        for node, _, text in self.texts:
+            chars[node] += len(text.strip())
+        for node, parent in enumerate(self.parents):
+            inside[node] = node in self.doubtful or inside[parent]
+        has_article = any(article and not doubt for article, doubt in zip(articles, inside))
+        for node in range(len(self.tags) - 1, 0, -1):
+            if not self.out[node]:
+                chars[self.parents[node]] += chars[node]
+                articles[self.parents[node]] |= articles[node]
+        for node in range(1, len(self.tags)):
+            signs = articles[node] + (not has_article) + (2 * chars[node] > chars[0])
+            may_stay = self.doubtful.get(node) is False and signs >= 2
+            self.out[node] |= self.out[self.parents[node]] or node in self.doubtful and not may_stay
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag in BLOCKS:
@@ -76,7 +106,8 @@ class _Page(HTMLParser):
             self._close(tag)
         self.tags.append(tag)
         self.parents.append(self.stack[-1])
-        self.out.append(self.out[self.stack[-1]] or self._is_left_out(tag, attrs))
+        self.out.append(self.out[self.stack[-1]] or tag in LEFT_OUT)
+        self._doubt(tag, attrs)
         if tag not in VOID:
             self.stack.append(len(self.tags) - 1)
             self.open[tag] += 1
@@ -127,6 +158,7 @@ def main_text(html: str) -> str:
     page = _Page()
     page.feed(html)
     page.close()
+    page.settle()
     density, sums = _densities(page)
     best = max((i for i, tag in enumerate(page.tags) if tag in CONTAINERS and not page.out[i]), key=lambda i: (sums[i], -i))
     path = [best]

@@ -269,6 +269,17 @@ def test_main_text_without_the_rest_of_the_page(spark):
     assert found == {1: "Title & more\nFirst bold text that is rather long.\nSecond one, also linked.\nitem 1\nitem 2", 2: "", 3: "plain", 4: "deep"}
 
 
+@pytest.mark.parametrize("wrapper", ["form id=aspnetForm", 'div class="elementor-widget-container"', 'div class="content has-sidebar"', "div class=widget"])
+def test_main_text_inside_a_form_or_named_wrapper(wrapper):
+    body = " ".join(prose(7, 60))
+    comments = "".join(f"<p>{' '.join(prose(70 + i, 30))}</p>" for i in range(9))
+    page = f"<body><div class=menu><a href=x>Home</a></div><{wrapper}><div><p>{body}</p><p>{body}</p></div></{wrapper.split()[0]}><div class=ad>Buy</div>"
+    assert main_text.main_text(page) == f"{body}\n{body}"
+    assert main_text.main_text(f"<article><p>{body}</p></article><div class=comments>{comments}</div>") == body
+    assert main_text.main_text(f"<div class=ad>{body}</div><article><p>Short.</p></article>") == "Short."
+    assert main_text.main_text(f"<{wrapper}><article><p>{body}</p></article></{wrapper.split()[0]}><div class=comments>{comments}</div>") == body
+
+
 def test_pipeline_stages(spark, data_dir):
     folder = str(data_dir / "sf0.001")
     docs = spark.read.parquet(f"{folder}/documents.parquet")
