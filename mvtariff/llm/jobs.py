@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mvtariff.llm import (
     decontamination,
@@ -15,6 +16,7 @@ from mvtariff.llm import (
     near_duplicates,
     quality,
     secrets,
+    whitening,
 )
 
 
@@ -71,3 +73,9 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its probability under models of the corpus."""
     return likelihood.likelihood_report(_table(spark, folder, "documents"))
+
+
+def component_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on the four components with the most variance, whitened."""
+    found = whitening.whitened(_table(spark, folder, "embeddings"), 4)
+    return found.withColumn("deviation", F.col("deviation").try_cast("long"))
