@@ -7,9 +7,11 @@ densities holds the main text.  Its neighbours on the path up to the body
 belong to the text too if they are no less dense than that path.
 
 Parts that are never main text, such as menus, footers and scripts, are left out
-by their tag before densities are taken.  Forms, and elements with a telling role,
-class or id, are left out too, unless they seem to hold the main text, as a form
-around a whole page does; then their density decides.
+by their tag before densities are taken.  Elements with a telling role, class or
+id, such as notices and sidebars, are left out too, however long they are, unless
+they hold the page's article or nothing else has text.  Forms and widgets may also
+be wrapped around a whole page; if they hold most of its text, their density
+decides.  The headline belongs to the text even if it stands apart from it.
 """
 
 from __future__ import annotations
@@ -26,7 +28,7 @@ from pyspark.sql import functions as F
 
 #: Elements whose content is not main text.
 LEFT_OUT = frozenset(
-    "head script style noscript template nav footer aside button select textarea iframe object svg canvas audio video dialog menu".split()
+    "head title script style noscript template nav footer aside button select textarea iframe object svg canvas audio video dialog menu".split()
 )
 #: Names (class, id or role) of elements whose content is rarely main text; names made of several of these words count too.
 LEFT_OUT_NAMES = frozenset(
@@ -36,7 +38,13 @@ LEFT_OUT_NAMES = frozenset(
 )
 #: Words that may stand beside those in a name.
 PLACES = frozenset("area bar block bottom box left list main page right section site top".split())
-#: Names of what readers wrote, which may be longer than the main text.
+#: Elements of ``head``; any other one ends it.
+HEAD = frozenset("title base link meta style script noscript template".split())
+#: Drawings and formulas, in which an element may end itself.
+FOREIGN = frozenset(["svg", "math"])
+#: Names that are also given to wrappers of whole pages.
+WRAPPERS_NAMES = frozenset(["widget"])
+#: Names of what readers wrote, which is never main text.
 READERS_NAMES = frozenset("comment comments disqus replies".split())
 CONTAINERS = frozenset("html body main article section div center td th table tbody blockquote".split())
 BLOCKS = CONTAINERS | frozenset(
@@ -55,7 +63,7 @@ class _Page(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.tags, self.parents, self.out = ["html"], [0], [False]
-        self.doubtful: dict[int, bool] = {}
+        self.doubtful: dict[int, str] = {}
         self.stack, self.open, self.block = [0], Counter(), 0
         self.texts: list[tuple[int, int, str]] = []
 
@@ -67,35 +75,44 @@ class _Page(HTMLParser):
                 return
 
     def _doubt(self, tag: str, attributes: list) -> None:
-        """Note if the newest element is rarely main text, and if readers wrote it."""
+        """Note if the newest element is rarely main text: a wrapper of a page at times, a notice, or what readers wrote."""
         if tag in ("html", "body", "article", "main"):
             return
         names = " ".join(value for key, value in attributes if value and key in ("class", "id", "role"))
         words = [set(_NAME.findall(name)) for name in names.lower().split()]
-        told = [some for some in words if some & LEFT_OUT_NAMES and some <= LEFT_OUT_NAMES | PLACES]
+        told = {word for some in words if some & LEFT_OUT_NAMES and some <= LEFT_OUT_NAMES | PLACES for word in some & LEFT_OUT_NAMES}
         if told or tag == "form" or tag == "header" and not self.open["article"]:
-            self.doubtful[len(self.tags) - 1] = any(some & READERS_NAMES for some in told)
+            self.doubtful[len(self.tags) - 1] = "readers" if told & READERS_NAMES else "wrapper" if told <= WRAPPERS_NAMES else "notice"
 
     def settle(self) -> None:
-        """Leave out the doubtful elements without two of three signs: an article, no article elsewhere, most of the text."""
+        """Leave out the doubtful elements that do not hold the main text.
+
+        One stays if it has an article and no other article stands elsewhere or
+        it has most of the text, too; or if it has most of the text, no article
+        stands elsewhere and it may be a wrapper or nothing else has text.
+        """
         if not self.doubtful:
             return
         chars, articles, inside = [0] * len(self.tags), [tag in ("article", "main") for tag in self.tags], [False] * len(self.tags)
-        for node, _, text in self.texts:
-            chars[node] += len(text.strip())
         for node, parent in enumerate(self.parents):
             inside[node] = node in self.doubtful or inside[parent]
+        others = 0
+        for node, _, text in self.texts:
+            chars[node] += len(text.strip())
+            others += 0 if inside[node] else len(text.strip())
         has_article = any(article and not doubt for article, doubt in zip(articles, inside))
         for node in range(len(self.tags) - 1, 0, -1):
             if not self.out[node]:
                 chars[self.parents[node]] += chars[node]
                 articles[self.parents[node]] |= articles[node]
         for node in range(1, len(self.tags)):
-            signs = articles[node] + (not has_article) + (2 * chars[node] > chars[0])
-            may_stay = self.doubtful.get(node) is False and signs >= 2
-            self.out[node] |= self.out[self.parents[node]] or node in self.doubtful and not may_stay
+            kind, most = self.doubtful.get(node), 2 * chars[node] > chars[0]
+            stays = articles[node] and (most or not has_article) or most and not has_article and (kind == "wrapper" or not others)
+            self.out[node] |= self.out[self.parents[node]] or kind == "readers" or kind is not None and not stays
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
+        if tag not in HEAD and self.tags[self.stack[-1]] == "head":
+            self._close("head")
         if tag in BLOCKS:
             self.block += 1
             if self.open["p"]:
@@ -114,6 +131,8 @@ class _Page(HTMLParser):
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:
         self.handle_starttag(tag, attrs)
+        if tag not in VOID and (tag in FOREIGN or any(self.open[kind] for kind in FOREIGN)):
+            self._close(tag)
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS:
@@ -122,6 +141,8 @@ class _Page(HTMLParser):
             self._close(tag)
 
     def handle_data(self, data: str) -> None:
+        if self.tags[self.stack[-1]] == "head" and data.strip():
+            self._close("head")
         if not self.out[self.stack[-1]]:
             self.texts.append((self.stack[-1], self.block, data))
 
@@ -172,6 +193,10 @@ def main_text(html: str) -> str:
         kept[node] = node == best or node not in above and (kept[parent] or parent in above and density[node] >= threshold)
     if not best:
         kept = [True] * len(page.tags)
+    headlines = [node for node, tag in enumerate(page.tags) if tag == "h1" and density[node]]
+    if not any(kept[node] for node in headlines) and (before := [node for node in headlines if node < best]):
+        for node, parent in enumerate(page.parents):
+            kept[node] |= node == before[-1] or node > before[-1] and kept[parent]
     blocks: dict[int, list[str]] = {}
     for node, block, text in page.texts:
         if kept[node] and not page.out[node]:
