@@ -84,6 +84,13 @@ class _Page(HTMLParser):
         if told or tag == "form" or tag == "header" and not self.open["article"]:
             self.doubtful[len(self.tags) - 1] = "readers" if told & READERS_NAMES else "wrapper" if told <= WRAPPERS_NAMES else "notice"
 
+    def path(self, node: int) -> list[int]:
+        """The elements from one up to the root, both included."""
+        path = [node]
+        while path[-1]:
+            path.append(self.parents[path[-1]])
+        return path
+
     def settle(self) -> None:
         """Leave out the doubtful elements that do not hold the main text.
 
@@ -147,8 +154,8 @@ class _Page(HTMLParser):
             self.texts.append((self.stack[-1], self.block, data))
 
 
-def _densities(page: _Page) -> tuple[list[float], list[float]]:
-    """The composite text density of every node, and the sum over its children."""
+def _densities(page: _Page) -> tuple[list[float], list[float], list[int]]:
+    """The composite text density of every node, the sum over its children, and its characters."""
     n = len(page.tags)
     chars, link_chars, tags, links = [0] * n, [0] * n, [0] * n, [0] * n
     for node, _, text in page.texts:
@@ -171,7 +178,7 @@ def _densities(page: _Page) -> tuple[list[float], list[float]]:
         density[node] = c / t * math.log(max(1.0, c / max(1, lc) * t / lt) + 1) / math.log(base + 1)
         if node:
             sums[page.parents[node]] += density[node]
-    return density, sums
+    return density, sums, chars
 
 
 def main_text(html: str) -> str:
@@ -180,12 +187,11 @@ def main_text(html: str) -> str:
     page.feed(html)
     page.close()
     page.settle()
-    density, sums = _densities(page)
+    density, sums, chars = _densities(page)
     best = max((i for i, tag in enumerate(page.tags) if tag in CONTAINERS and not page.out[i]), key=lambda i: (sums[i], -i))
-    path = [best]
-    while path[-1]:
-        path.append(page.parents[path[-1]])
-    best = next((i for i in reversed(path) if page.tags[i] in ("article", "main")), best)
+    articles = [i for i, tag in enumerate(page.tags) if tag in ("article", "main") and density[i]]
+    path = page.path(next((i for i in articles if best in page.path(i) and 2 * chars[i] > chars[best]), best))
+    best = next((i for i in reversed(path) if i in articles), best)
     path = path[path.index(best) :]
     threshold, above = min(density[i] for i in path), set(path[1:])
     kept = [False] * len(page.tags)
