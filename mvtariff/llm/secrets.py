@@ -12,6 +12,8 @@ of the runs dismissed, at most ``FALSE_DISMISSALS`` are expected to be random.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -41,9 +43,33 @@ ENCODINGS = {
 }
 FALSE_DISMISSALS = 0.05
 
+_BLOCK = 128
 _SPAN = "array<struct<start: int, rank: int, kind: string, end: int, run: string>>"
 
 
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _sums_before(lengths: Column) -> Column:
+    """For every element of an array the sum of those before it.
+
+    The array is cut into blocks, since taking a part of an array costs as much
+    as the whole of it.
+    """
+    def before(some: Column, i: Column) -> Column:
+        return F.aggregate(F.slice(some, F.lit(1), i), F.lit(0), lambda a, b: a + b)
+
+    def placed(blocks: Column) -> Column:
+        totals = F.transform(blocks, lambda block: before(block, F.lit(_BLOCK)))
+        offsets = _with(totals, lambda totals: F.transform(totals, lambda _, k: before(totals, k)))
+        return _with(offsets, lambda offsets: F.flatten(F.transform(blocks, lambda block, k: F.transform(block, lambda _, i: offsets[k] + before(block, i)))))
+
+    starts = F.sequence(F.lit(1), F.size(lengths), F.lit(_BLOCK))
+    return _with(F.transform(starts, lambda start: F.slice(lengths, start, _BLOCK)), placed)
+
+
 def _spans(kind: str, rank: int, pattern: str, group: int, least: int) -> Column:
     """Leftmost matches of a pattern in ``text`` whose group is long enough, with their places.
 
@@ -51,35 +77,32 @@ def _spans(kind: str, rank: int, pattern: str, group: int, least: int) -> Column
     the gaps and matches before it.
     """
     text, regex = F.col("text"), F.lit(pattern)
-    parts = F.arrays_zip(
-        F.split(text, pattern, -1).alias("gap"),
-        F.regexp_extract_all(text, regex, F.lit(0)).alias("whole"),
-        F.regexp_extract_all(text, regex, F.lit(group)).alias("part"),
-    )
+    gaps = F.transform(F.split(text, pattern, -1), F.char_length)
+    matches = F.arrays_zip(F.regexp_extract_all(text, regex, F.lit(0)).alias("run"), F.regexp_extract_all(text, regex, F.lit(group)).alias("part"))
 
-    def follow(so_far: Column, part: Column) -> Column:
-        start = so_far["at"] + F.char_length(part["gap"])
-        end = start + F.char_length(part["whole"])
-        span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), F.lit(kind).alias("kind"), end.alias("end"), part["whole"].alias("run"))
-        long_enough = F.coalesce(F.char_length(part["part"]) >= least, F.lit(False))
-        found = F.when(long_enough, F.array_append(so_far["spans"], span)).otherwise(so_far["spans"]).cast(_SPAN)
-        return F.struct(F.coalesce(end, start).alias("at"), found.alias("spans"))
+    def placed(gaps: Column, matches: Column) -> Column:
+        lengths = F.transform(matches, lambda m, i: gaps[i] + F.char_length(m["run"]))
+        return _with(lengths, lambda lengths: _with(_sums_before(lengths), lambda before: F.transform(matches, lambda m, i: F.struct(
+            (before[i] + gaps[i]).alias("start"), F.lit(rank).alias("rank"), F.lit(kind).alias("kind"), (before[i] + lengths[i]).alias("end"),
+            m["run"].alias("run"), m["part"].alias("part"),
+        ))))
 
-    none = F.array().cast(_SPAN)
-    spans = F.aggregate(parts, F.struct(F.lit(0).alias("at"), none.alias("spans")), follow, lambda so_far: so_far["spans"])
-    return F.when(text.rlike(pattern), spans).otherwise(none)
+    spans = _with(gaps, lambda gaps: _with(matches, lambda matches: placed(gaps, matches)))
+    long_enough = F.transform(F.filter(spans, lambda s: F.char_length(s["part"]) >= least), lambda s: s.dropFields("part"))
+    return F.when(text.rlike(pattern), long_enough).otherwise(F.array()).cast(_SPAN)
 
 
 def _parts(run: Column, separators: str) -> Column:
     """The parts of a run between separators that may be secrets, with their places."""
-    def follow(so_far: Column, part: Column) -> Column:
-        end = so_far["at"] + F.char_length(part)
-        span = F.struct(so_far["at"].alias("start"), run["rank"].alias("rank"), run["kind"].alias("kind"), end.alias("end"), part.alias("run"))
-        found = F.when(part.rlike(_PART), F.array_append(so_far["spans"], span)).otherwise(so_far["spans"]).cast(_SPAN)
-        return F.struct((end + 1).alias("at"), found.alias("spans"))
+    def placed(parts: Column) -> Column:
+        lengths = F.transform(parts, lambda part: F.char_length(part) + 1)
+        spans = _with(lengths, lambda lengths: _with(_sums_before(lengths), lambda before: F.transform(parts, lambda part, i: F.struct(
+            (run["start"] + before[i]).alias("start"), run["rank"].alias("rank"), run["kind"].alias("kind"),
+            (run["start"] + before[i] + F.char_length(part)).alias("end"), part.alias("run"),
+        ))))
+        return F.filter(spans, lambda span: span["run"].rlike(_PART))
 
-    start = F.struct(run["start"].alias("at"), F.array().cast(_SPAN).alias("spans"))
-    return F.aggregate(F.split(run["run"], separators, -1), start, follow, lambda so_far: so_far["spans"])
+    return _with(F.split(run["run"], separators, -1), placed)
 
 
 def _in_one_encoding(run: Column) -> Column:
@@ -88,8 +111,9 @@ def _in_one_encoding(run: Column) -> Column:
     It is split at the signs of paths; if that leaves no part long enough, the
     key itself may hold them, and the run is split at the others.
     """
-    mixed, at_slashes = run["run"].rlike("[+/]") & run["run"].rlike("[_-]"), _parts(run, "[+/]")
-    return F.when(~mixed, F.array(run)).when(F.size(at_slashes) > 0, at_slashes).otherwise(_parts(run, "[_-]")).cast(_SPAN)
+    mixed = run["run"].rlike("[+/]") & run["run"].rlike("[_-]")
+    split = _with(_parts(run, "[+/]"), lambda at_slashes: F.when(F.size(at_slashes) > 0, at_slashes).otherwise(_parts(run, "[_-]")))
+    return F.when(mixed, split).otherwise(F.array(run)).cast(_SPAN)
 
 
 def _upper_tail(z: Column) -> Column:
@@ -154,6 +178,23 @@ def dismissal_steps(tested: DataFrame) -> DataFrame:
     return ranked.where(significant).groupBy("test").agg(F.min("step").alias("first"))
 
 
+def unknown_runs(spans: DataFrame) -> DataFrame:
+    """``(key, span, run)`` for the ``runs`` of each ``key`` that no ``known`` span touches.
+
+    In the order of their starts, a run is touched if a known span before it
+    ends inside or after it, or one after it starts before its end.
+    """
+    rising, falling = Window.partitionBy("key").orderBy("span.start", "span.rank"), Window.partitionBy("key").orderBy(F.desc("span.start"), F.desc("span.rank"))
+    before, after = (order.rowsBetween(Window.unboundedPreceding, -1) for order in (rising, falling))
+    is_run = F.col("span.kind") == RANDOM
+    every = spans.select("key", F.explode(F.concat("known", "runs")).alias("span")).select(
+        "key", "span", is_run.alias("is_run"),
+        F.max(F.when(~is_run, F.col("span.end"))).over(before).alias("last_end"), F.min(F.when(~is_run, F.col("span.start"))).over(after).alias("next_start"),
+    )
+    free = (F.coalesce("last_end", F.lit(0)) <= F.col("span.start")) & F.coalesce(F.col("next_start") >= F.col("span.end"), F.lit(True))
+    return every.where(F.col("is_run") & free).select("key", "span", "span.run")
+
+
 def secrets(documents: DataFrame) -> DataFrame:
     """Find the secrets in every row of ``documents (doc_id, text)``.
 
@@ -166,9 +207,9 @@ def secrets(documents: DataFrame) -> DataFrame:
     spans = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).select(
         "doc_id", F.array_sort(F.concat(*kinds)).alias("known"), _spans(RANDOM, len(KNOWN), _RUN, 0, 20).alias("runs")
     )
-    unknown = F.filter(F.flatten(F.transform("runs", _in_one_encoding)), lambda r: ~F.exists("known", lambda k: (k["start"] < r["end"]) & (r["start"] < k["end"])))
-    spans = staged(spans.withColumn("runs", unknown), "spans").withColumn("key", F.xxhash64("doc_id", "runs"))
-    runs = spans.select("key", F.explode("runs").alias("span")).distinct().select("key", "span", "span.run")
+    spans = spans.withColumn("runs", F.flatten(F.transform("runs", _in_one_encoding))).withColumn("key", F.monotonically_increasing_id())
+    spans = staged(spans, "spans")
+    runs = unknown_runs(spans.where(F.size("runs") > 0))
     test = F.concat_ws(":", "encoding", F.floor(F.log2("n")))
     step = F.floor(-2 * F.log2(F.greatest("p_random", F.lit(1e-15)))).cast("int")
     tested = staged(with_randomness(runs).where("encoding is not null").select("key", "span", "run", test.alias("test"), step.alias("step")), "tests")
