@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .operators import (aggregates, catalog, distributions, filters, geo, inference, pages, panel,
-                        places, quality, rankings, sampling, wide)
+                        places, quality, rankings, sampling, tariffs, wide)
 from .functions import formatting
 from .plans import ingest, prepare
 from .session import fresh_path
@@ -381,7 +381,9 @@ def extract_demand_charges(spark: SparkSession, folder: str) -> DataFrame:
 
 def page_to_facts(spark: SparkSession, folder: str) -> DataFrame:
     """Energy and demand records of each saved page; rejected records are written to a table of their own."""
-    facts, rejects = pages.page_to_facts(Tables(spark, folder).pages)
+    path = fresh_path(spark, "page-records")
+    pages.page_records(Tables(spark, folder).pages).write.parquet(path)  # pages are parsed once
+    facts, rejects = pages.split_records(spark.read.parquet(path))
     rejects.write.parquet(fresh_path(spark, "page-rejects"))
     return facts
 
@@ -460,6 +462,42 @@ def price_panel(spark: SparkSession, folder: str) -> DataFrame:
     return parquet.read_partitioned(spark, path, rows.schema)
 
 
+def division_tariffs(spark: SparkSession, folder: str) -> DataFrame:
+    """Each division's tariff per month; contradicting prices and a corrected price panel are written."""
+    rows = price_panel(spark, folder)
+    path = fresh_path(spark, "division-tariffs")
+    tariffs.division_tariffs(rows).write.parquet(path)
+    found = spark.read.parquet(path)
+    tariffs.contradicting_prices(rows, found).write.parquet(fresh_path(spark, "contradicting-prices"))
+    tariffs.corrected_panel(rows, found).write.parquet(fresh_path(spark, "corrected-panel"))
+    return found
+
+
+def price_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every price with the time span in which it was on record."""
+    return tariffs.price_history(*_facts(spark, folder))
+
+
+def infer_divisions(spark: SparkSession, folder: str) -> DataFrame:
+    """The division found for each place without one; the dimension filled with them is written."""
+    loc, rows = Tables(spark, folder).locations, price_panel(spark, folder)
+    path = fresh_path(spark, "inferred-divisions")
+    tariffs.infer_divisions(loc, rows, tariffs.division_tariffs(rows)).write.parquet(path)
+    found = spark.read.parquet(path)
+    tariffs.with_divisions(loc, found).write.parquet(fresh_path(spark, "filled-locations"))
+    return found
+
+
+def tariff_index(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each price has risen across the country since its first month."""
+    return tariffs.tariff_index(tariffs.division_tariffs(panel.price_panel(*_facts(spark, folder))))
+
+
+def monthly_loads(spark: SparkSession, folder: str) -> DataFrame:
+    """All saved pages loaded month by month into a new store, and what each load added."""
+    return ingest.load_months(Tables(spark, folder).pages, fresh_path(spark, "monthly-store"))
+
+
 def division_price_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Mean prices per division and month against the month and the year before."""
     return panel.division_price_changes(panel.price_panel(*_facts(spark, folder)))

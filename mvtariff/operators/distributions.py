@@ -185,7 +185,8 @@ def box_summary(energy: DataFrame, demand: DataFrame, locations: DataFrame, year
             F.min(F.when(v >= F.col("lower"), v)).alias("whisker_low"),
             F.max(F.when(v <= F.col("upper"), v)).alias("whisker_high"),
             F.coalesce(F.sum(F.when(_outside(v), F.col("cnt"))), F.lit(0)).cast("long").alias("n_outliers"))
-    return fences.join(whiskers, "measure").select(
+    every = wide.measure_frame(energy.sparkSession).join(fences.join(whiskers, "measure"), "measure", "left")
+    return every.fillna(0, ["n_outliers"]).select(
         "measure", "q1", "median", "q3", "whisker_low", "whisker_high", "n_outliers")
 
 

@@ -5,17 +5,18 @@ from __future__ import annotations
 import datetime
 import decimal
 import math
+from pathlib import Path
 
 import duckdb
 
-from mvtariff.tables import TABLES
 
 
 def duckdb_rows(folder, sql: str):
     """Run ``sql`` in DuckDB over views named like the tables of ``folder``."""
     con = duckdb.connect()
-    for name in TABLES:
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
+    for path in Path(folder).glob("*.parquet"):
+        name = path.stem
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     return con.execute(sql).fetchall()
 
 

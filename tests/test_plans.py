@@ -8,6 +8,8 @@ import re
 import pytest
 
 from mvtariff import jobs
+from mvtariff.operators import pages, wide
+from mvtariff.tables import Tables
 from tests import builders
 from tests.builders import page, price_table, standard_rows
 
@@ -18,9 +20,9 @@ def folder(spark, tmp_path_factory):
     e = builders.energy(spark, [(i, 1 + i % 3, 2020 + i % 2, "ENERO", 1.0 + i, 2.0, 3.0) for i in range(40)])
     d = builders.demand(spark, [(i, 1 + i % 3, 2020 + i % 2, "ENERO", 10.0 + i, 20.0) for i in range(12)])
     loc = builders.locations(spark, [(1, "E", "M1", "BAJÍO"), (2, "E", "M2", "NORTE"), (3, "F", "M3", "NORTE")])
-    pages = builders.pages(spark, [(i, 2021, "ENERO", "E", "M1", "BAJÍO", page(price_table(standard_rows())))
+    saved = builders.pages(spark, [(i, 2021, "ENERO", "E", "M1", "BAJÍO", page(price_table(standard_rows())))
                                    for i in range(6)])
-    for name, df in (("energy_rates", e), ("demand_charges", d), ("locations", loc), ("tariff_pages", pages)):
+    for name, df in (("energy_rates", e), ("demand_charges", d), ("locations", loc), ("tariff_pages", saved)):
         df.write.parquet(str(out / f"{name}.parquet"))
     return str(out)
 
@@ -34,7 +36,7 @@ def _scans(plan: str, table: str):
 
 
 def test_year_filter_and_columns_reach_the_scan(spark, folder):
-    plan = _plan(jobs.welch_t_test(spark, folder))
+    plan = _plan(wide.energy_by_month(Tables(spark, folder).energy, 2021))
     scans = _scans(plan, "energy_rates")
     assert scans and all("EqualTo(anio,2021)" in s for s in scans)
     assert all("loaded_at" not in s.split("ReadSchema")[1] for s in scans)
@@ -47,7 +49,9 @@ def test_segment_filter_reaches_the_location_scan(spark, folder):
 
 def test_pages_are_parsed_once(spark, folder):
     plan = _plan(jobs.page_to_facts(spark, folder))
-    assert len(re.findall(r"ArrowEvalPython", plan)) == 1
+    assert "ArrowEvalPython" not in plan and not _scans(plan, "tariff_pages")
+    facts, _ = pages.page_to_facts(Tables(spark, folder).pages)
+    assert len(re.findall(r"ArrowEvalPython", _plan(facts))) == 1
 
 
 def test_distribution_reports_read_staged_values(spark, folder):

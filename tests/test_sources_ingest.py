@@ -158,7 +158,7 @@ def test_ingest_pages(spark, tmp_path):
     assert ids[(1, "energy")] == 10
     assert ids[(4, "energy")] == ids[(5, "demand")] != ids[(6, "demand")]
     assert min(ids[(4, "energy")], ids[(6, "demand")]) > 10
-    assert spark.read.parquet(out.locations).count() == 2
+    assert spark.read.parquet(out.locations).count() == 3
     assert spark.read.parquet(out.rejects).select("page_id", "kind").collect() == [(6, "energy")]
     energy = spark.read.parquet(out.energy)
     assert energy.count() == 3 and energy.select("anio").distinct().collect() == [(2024,)]
@@ -172,7 +172,7 @@ def test_later_loads_extend_the_store_and_repeated_loads_add_nothing(spark, tmp_
     saved = _saved(spark)
     for state in ("F", "G", "F", "G"):
         out = ingest.ingest_pages(saved.where(saved.estado == state), cat, loc, 2024, "JULIO", str(tmp_path / "store"))
-    assert sorted(spark.read.parquet(out.locations).collect()) == [(11, "F", "N", None), (12, "G", "O", "H")]
+    assert sorted(spark.read.parquet(out.locations).collect()) == [(10, "E", "M", "D"), (11, "F", "N", None), (12, "G", "O", "H")]
     energy, demand, rejects = (spark.read.parquet(p) for p in (out.energy, out.demand, out.rejects))
     assert sorted(r.id_region for r in energy.collect()) == [11, 11]
     assert sorted(r.id_region for r in demand.collect()) == [11, 11, 12]

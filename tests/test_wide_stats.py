@@ -208,7 +208,7 @@ def test_histogram_bins(spark, tables):
 
 def test_histogram_of_a_constant(spark):
     values = spark.createDataFrame([("x", 2.5, 4)], "measure string, value double, cnt long")
-    h = distributions.histogram_from(values).orderBy("bin").collect()
+    h = distributions.histogram_from(values, measures=("x",)).orderBy("bin").collect()
     assert len(h) == 50 and h[0]["count"] == 4 and sum(r["count"] for r in h) == 4
     assert all(r["lower"] == r["upper"] == 2.5 for r in h)
 
