@@ -142,7 +142,7 @@ class Scorer:
         """``values`` are the log10 probabilities of the distinct sequences ``keys``."""
         self.bits = max(10, int(len(keys)).bit_length() + 1)
         self.keys = np.full(1 << self.bits, _EMPTY)
-        self.values = np.zeros(1 << self.bits, np.float32)
+        self.values = np.zeros(1 << self.bits)
         left, step = np.arange(len(keys)), 0
         while len(left):
             slots = self._slots(keys[left], step)
@@ -162,7 +162,7 @@ class Scorer:
             return np.zeros(0), []
         keys, starts = sequences(texts)
         slots = self._slots(keys, 0)
-        found, values = self.keys[slots], self.values[slots].astype(np.float64)
+        found, values = self.keys[slots], self.values[slots]
         left = np.flatnonzero(found != keys)
         others, step = [left[found[left] == _EMPTY]], 1
         left = left[found[left] != _EMPTY]

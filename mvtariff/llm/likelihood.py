@@ -28,7 +28,7 @@ from mvtariff.llm.text import as_bytes
 #: Frequent byte sequences whose probabilities every task holds, at most; the others are joined.
 FREQUENT_SEQUENCES = 1 << 21
 #: Byte sequences in a part of the model that one task computes, on average.
-PART_SEQUENCES = 1 << 18
+PART_SEQUENCES = 1 << 17
 #: Frequent words whose counts every task holds, at most; the others are joined.
 FREQUENT_WORDS = 1 << 18
 LONGEST_FREQUENT_WORD = 64
@@ -41,12 +41,14 @@ _DISTINCT_WORDS = 300_000
 class FrequentSequences:
     """Sequences and log10 probabilities, as sent to the executors; each Python worker makes its table once."""
 
-    keys: np.ndarray
-    values: np.ndarray
+    keys: np.ndarray | None
+    values: np.ndarray | None
 
     @cached_property
     def scorer(self) -> Scorer:
-        return Scorer(self.keys.astype(np.uint64), self.values)
+        scorer = Scorer(self.keys.view(np.uint64), self.values)
+        self.keys = self.values = None  # the table holds them now
+        return scorer
 
 
 def _chunks(texts: list[bytes | None]) -> Iterator[list[bytes]]:
@@ -139,10 +141,15 @@ def most_frequent(counts: DataFrame, most: int) -> DataFrame:
     return counts.where(F.col("n") >= 2**least)
 
 
+def _listed(names: list[str], kinds: list[pa.DataType], lists: list[tuple]) -> pa.ListArray:
+    """An Arrow array of lists of pairs; each list is given as the first and the second members of its pairs."""
+    offsets = np.concatenate([[0], np.cumsum([len(first) for first, _ in lists])]).astype(np.int32)
+    members = [pa.array([], kind) if not lists else pa.concat_arrays([pa.array(pair[k], kind) for pair in lists]) for k, kind in enumerate(kinds)]
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.StructArray.from_arrays(members, names))
+
+
 def _scored(scorer: Scorer, frequent: dict[bytes, float], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per text: the score of its frequent sequences and the others; its words, those that are frequent with their summed log10(count + 1), and the rest."""
-    others_type = pa.list_(pa.struct([("item", pa.int64()), ("times", pa.int64())]))
-    rare_type = pa.list_(pa.struct([("word", pa.binary()), ("times", pa.int64())]))
     for batch in batches:
         row = 0
         for chunk in _chunks(as_bytes(batch.column(1))):
@@ -154,13 +161,14 @@ def _scored(scorer: Scorer, frequent: dict[bytes, float], batches: Iterator[pa.R
                 words.append(len(tokens))
                 known.append(len(tokens) - len(rare))
                 sums.append(math.fsum(filter(None, values)))
-                rest.append([{"word": word, "times": times} for word, times in Counter(rare).items()])
+                counts = Counter(rare)
+                rest.append((list(counts), list(counts.values())))
             scores, others = scorer.log10(chunk)
-            others = [[{"item": item, "times": n} for item, n in zip(items.tolist(), times.tolist())] for items, times in others]
+            others = [(items.view(np.int64), times) for items, times in others]
             yield pa.RecordBatch.from_arrays(
                 [
-                    batch.column(0).slice(row, len(chunk)), pa.array(scores), pa.array(others, others_type), pa.array(words, pa.int64()),
-                    pa.array(known, pa.int64()), pa.array(sums, pa.float64()), pa.array(rest, rare_type),
+                    batch.column(0).slice(row, len(chunk)), pa.array(scores), _listed(["item", "times"], [pa.int64(), pa.int64()], others), pa.array(words, pa.int64()),
+                    pa.array(known, pa.int64()), pa.array(sums, pa.float64()), _listed(["word", "times"], [pa.binary(), pa.int64()], rest),
                 ],
                 ["doc_id", "score", "others", "n_words", "n_frequent", "frequent_sum", "rare"],
             )
