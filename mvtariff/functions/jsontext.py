@@ -2,41 +2,13 @@
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-
-def compact(text: str | None) -> str | None:
-    """Drop the white space between JSON tokens; strings, key order and numbers stay as written."""
-    if text is None:
-        return None
-    out = []
-    in_string = False
-    escaped = False
-    for ch in text:
-        if in_string:
-            out.append(ch)
-            if escaped:
-                escaped = False
-            elif ch == "\\":
-                escaped = True
-            elif ch == '"':
-                in_string = False
-        elif ch == '"':
-            in_string = True
-            out.append(ch)
-        elif not ch.isspace():
-            out.append(ch)
-    return "".join(out)
-
-
-@F.pandas_udf(T.StringType())
-def _compact(texts: pd.Series) -> pd.Series:
-    return texts.map(compact)
+# A string, kept whole, or white space between tokens.
+_STRING_OR_SPACE = r'(?s)("(?:[^"\\]++|\\.)*+")|[ \t\r\n]+'
 
 
 def compact_json(text: Column) -> Column:
-    """Column version of :func:`compact` (vectorised over Arrow batches)."""
-    return _compact(text)
+    """Drop the white space between JSON tokens; strings, key order and numbers stay as written."""
+    return F.regexp_replace(text, _STRING_OR_SPACE, "$1")

@@ -15,6 +15,7 @@ value its rank range.  No task ever holds all values of a price.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,6 +29,11 @@ BUCKETS = 64
 BINS = 50
 GRID_POINTS = 1000
 BANDWIDTH_FACTOR = 0.3
+#: Cells of the fast Gauss transform in one bandwidth, and terms of its series.
+CELLS_PER_BANDWIDTH = 16
+SERIES_TERMS = 16
+#: Bandwidths from which on exp(-z^2 / 2) is zero in double precision.
+KERNEL_REACH = 39
 
 
 # -- distributed exact rank ---------------------------------------------------------
@@ -249,9 +255,17 @@ def kernel_density_from(values: DataFrame, points: int = GRID_POINTS,
     """Gaussian kernel density of weighted values on an evenly spaced grid.
 
     Bandwidth ``factor * s`` (s the sample standard deviation); the grid runs
-    from ``min - range/2`` to ``max + range/2``.  Each distinct value is spread
-    over the grid and the contributions are summed per grid point with
-    map-side combining, so the cost is distinct values x grid points.
+    from ``min - range/2`` to ``max + range/2``.  Without values there are no
+    rows; where all values are equal, the density is null.
+
+    A fast Gauss transform: values are gathered in cells much narrower than the
+    bandwidth, and each cell is reduced to a few moments about its centre.  With
+    z and u the distances of a grid point and a value from the centre, in
+    bandwidths, ``exp(-(z - u)^2 / 2) = exp(-z^2 / 2) exp(-u^2 / 2) exp(z u)``,
+    and the last factor is a power series whose error stays below 1e-11 of the
+    sum.  A cell only reaches the grid points at which its kernel isn't zero in
+    double precision, so that the number of pairs has a bound that does not
+    depend on the data: cells are the more, the fewer points each of them reaches.
     """
     moments = values.agg(F.sum("cnt").alias("n"),
                          (F.sum(F.col("value") * F.col("cnt")) / F.sum("cnt")).alias("mean"),
@@ -259,20 +273,30 @@ def kernel_density_from(values: DataFrame, points: int = GRID_POINTS,
     spread = attach(values, moments).agg(
         F.sum(F.col("cnt") * (F.col("value") - F.col("mean")) ** 2).alias("ss"))
     stats = attach(moments, spread).select(
-        "n", "lo", "hi",
-        (F.lit(factor) * F.sqrt(F.col("ss") / (F.col("n") - 1))).alias("h"),
+        "n", "lo",
+        F.when(F.col("hi") > F.col("lo"), F.lit(factor) * F.sqrt(F.col("ss") / (F.col("n") - 1))).alias("h"),
         (F.col("lo") - (F.col("hi") - F.col("lo")) / 2).alias("a"),
-        (F.col("hi") + (F.col("hi") - F.col("lo")) / 2).alias("b"))
-    step = (F.col("b") - F.col("a")) / F.lit(float(points - 1))
+        ((F.col("hi") - F.col("lo")) * 2 / F.lit(float(points - 1))).alias("step"))
+    h, step = F.col("h"), F.col("step")
+    centre = F.col("lo") + F.col("cell") * (h / CELLS_PER_BANDWIDTH)
+    u = (F.col("value") - centre) / h
+    placed = attach(values, stats).where(h > 0) \
+        .withColumn("cell", F.round((F.col("value") - F.col("lo")) / h * CELLS_PER_BANDWIDTH)) \
+        .select("cell", u.alias("u"), (F.col("cnt") * F.exp(-u * u / 2)).alias("weight"))
+    cells = placed.groupBy("cell").agg(*[
+        (F.sum(F.col("weight") * F.pow("u", F.lit(k))) / math.factorial(k)).alias(f"m{k}") for k in range(SERIES_TERMS)])
+    first = F.greatest(F.lit(1), F.ceil((centre - F.col("a") - KERNEL_REACH * h) / step) + 1)
+    last = F.least(F.lit(points), F.floor((centre - F.col("a") + KERNEL_REACH * h) / step) + 1)
     gx = F.col("a") + (F.col("point") - 1).cast("double") * step
-    spread_points = attach(values, stats) \
-        .select("value", "cnt", "a", "b", "h", F.explode(F.sequence(F.lit(1), F.lit(points))).alias("point"))
-    z = (gx - F.col("value")) / F.nullif(F.col("h"), F.lit(0.0))
-    sums = spread_points.groupBy("point").agg(F.sum(F.col("cnt") * F.exp(F.lit(-0.5) * z * z)).alias("k"))
-    norm = F.col("n") * F.col("h") * F.lit(math.sqrt(2 * math.pi))
-    return attach(sums, stats).select(
+    reached = attach(cells, stats).where(first <= last) \
+        .withColumn("point", F.explode(F.sequence(first, last))).withColumn("z", (gx - centre) / h)
+    series = reduce(lambda tail, k: tail * F.col("z") + F.col(f"m{k}"), reversed(range(SERIES_TERMS)), F.lit(0.0))
+    sums = reached.groupBy("point").agg(F.sum(F.exp(-F.col("z") * F.col("z") / 2) * series).alias("k"))
+    norm = F.col("n") * h * F.lit(math.sqrt(2 * math.pi))
+    grid = stats.where("n > 0").withColumn("point", F.explode(F.sequence(F.lit(1), F.lit(points))))
+    return grid.join(sums, "point", "left").select(
         F.col("point").cast("int").alias("point"), gx.alias("x"),
-        F.when(F.col("h") > 0, F.col("k") / norm).alias("density"))
+        F.when(h > 0, F.coalesce("k", F.lit(0.0)) / norm).alias("density"))
 
 
 def kernel_density(energy: DataFrame, demand: DataFrame, locations: DataFrame, year: int,
@@ -352,7 +376,9 @@ def _all_pairs(spark, pairs) -> DataFrame:
 def correlation_matrix_rows(rows: DataFrame, measures=MEASURES) -> DataFrame:
     """Pearson r of every ordered pair of columns of plain rows (pairwise complete)."""
     pairs = _unordered_pairs(list(measures))
-    one = rows.agg(*[_pair_stats(a, b).alias(f"{a}-{b}") for a, b in pairs])
+    shared_dir(rows.sparkSession)
+    # One row, which the steps below read several times.
+    one = rows.agg(*[_pair_stats(a, b).alias(f"{a}-{b}") for a, b in pairs]).checkpoint(eager=True)
     return _pearson(one.select(F.inline(F.array(*[
         _pair_row(a, b, F.col(f"`{a}-{b}`"), F.lit(1)) for a, b in pairs]))))
 

@@ -116,24 +116,54 @@ def drop_duplicate_rows(facts: DataFrame, subset=None, id_column: str = "id_tari
 
 # -- schema rules ----------------------------------------------------------------
 
-def _shared_or_null(df: DataFrame, cols) -> Column:
-    """Number of rows whose key is NULL or shared with another row."""
-    groups = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("c"))
-    null_key = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in cols])
-    return groups.agg(F.coalesce(F.sum(F.when(null_key | (F.col("c") > 1), F.col("c"))), F.lit(0))
-                      .cast("long").alias("violations"))
-
-
-def _count_where(df: DataFrame, cond: Column) -> DataFrame:
-    return df.agg(F.count_if(cond).cast("long").alias("violations"))
-
-
-def _rule(df: DataFrame, table: str, rule: str) -> DataFrame:
-    return df.select(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), "violations")
-
-
-def _too_long(column: str, limit: int) -> Column:
-    return F.coalesce(F.char_length(F.col(column)) > limit, F.lit(False))
+def _any_null(*columns: str) -> Column:
+    return reduce(lambda a, b: a | b, [F.col(c).isNull() for c in columns])
+
+
+def _too_long(**limits: int) -> Column:
+    """Whether a text has more characters than its column may hold."""
+    return reduce(lambda a, b: a | b, [
+        F.coalesce(F.char_length(F.col(c)) > limit, F.lit(False)) for c, limit in limits.items()])
+
+
+def _violations(table: str, totals: DataFrame, rules: tuple[str, ...]) -> DataFrame:
+    """One row per rule from a row that holds a sum for each."""
+    return totals.select(F.inline(F.array(*[
+        F.struct(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"),
+                 F.coalesce(F.col(rule), F.lit(0)).cast("long").alias("violations")) for rule in rules])))
+
+
+def _location_violations(locations: DataFrame) -> DataFrame:
+    """Each location is grouped by its id and by its place, in one pass over the table."""
+    place, none = ("estado", "municipio", "division"), F.lit(None)
+    by_id = F.struct(
+        F.lit(True).alias("by_id"), "id_region", *[none.cast("string").alias(c) for c in place],
+        _any_null("id_region", "estado", "municipio").cast("long").alias("not_null"),
+        _too_long(estado=50, municipio=70, division=70).cast("long").alias("length"))
+    by_place = F.struct(
+        F.lit(False).alias("by_id"), none.cast("long").alias("id_region"), *place,
+        F.lit(0).cast("long").alias("not_null"), F.lit(0).cast("long").alias("length"))
+    groups = locations.select(F.inline(F.array(by_id, by_place))).groupBy("by_id", "id_region", *place).agg(
+        F.count(F.lit(1)).alias("c"), F.sum("not_null").alias("not_null"), F.sum("length").alias("length"))
+    is_id, shared = F.col("by_id"), F.col("c") > 1
+    return _violations("locations", groups.agg(
+        F.sum(F.when(is_id & (F.col("id_region").isNull() | shared), F.col("c"))).alias("primary_key"),
+        F.sum(F.when(~is_id & ~_any_null(*place) & shared, F.col("c"))).alias("unique_location"),
+        F.sum("not_null").alias("not_null"), F.sum("length").alias("length")),
+        ("primary_key", "unique_location", "not_null", "length"))
+
+
+def _fact_violations(table: str, facts: DataFrame, location_ids: DataFrame) -> DataFrame:
+    """Rules about single rows are summed while rows are grouped by their id, in one pass over the table."""
+    id_col, _ = FACT_TABLES[table]
+    known = location_ids.withColumn("known", F.lit(True))
+    groups = facts.select(id_col, "id_region", "mes").join(known, "id_region", "left").groupBy(id_col).agg(
+        F.count(F.lit(1)).alias("c"), F.count_if(_any_null(id_col, "id_region", "mes")).alias("not_null"),
+        F.count_if(_too_long(mes=15)).alias("length"), F.count_if(F.col("known").isNull()).alias("foreign_key"))
+    return _violations(table, groups.agg(
+        F.sum(F.when(F.col(id_col).isNull() | (F.col("c") > 1), F.col("c"))).alias("primary_key"),
+        *[F.sum(rule).alias(rule) for rule in ("not_null", "length", "foreign_key")]),
+        ("primary_key", "not_null", "length", "foreign_key"))
 
 
 def constraint_violations(locations: DataFrame, energy: DataFrame, demand: DataFrame) -> DataFrame:
@@ -143,32 +173,12 @@ def constraint_violations(locations: DataFrame, energy: DataFrame, demand: DataF
     ``unique_location`` (equal non-null state, municipality and division),
     ``not_null`` (ids, estado, municipio, mes), ``length`` (estado 50,
     municipio and division 70, mes 15 characters) and ``foreign_key`` (a fact
-    whose location id is not in the dimension).
+    whose location id is not in the dimension).  Each fact table is read once.
     """
-    parts = [
-        _rule(_shared_or_null(locations, ["id_region"]), "locations", "primary_key"),
-        _rule(locations.where(F.col("estado").isNotNull() & F.col("municipio").isNotNull()
-                              & F.col("division").isNotNull())
-              .groupBy("estado", "municipio", "division").agg(F.count(F.lit(1)).alias("c"))
-              .agg(F.coalesce(F.sum(F.when(F.col("c") > 1, F.col("c"))), F.lit(0)).cast("long")
-                   .alias("violations")), "locations", "unique_location"),
-        _rule(_count_where(locations, F.col("id_region").isNull() | F.col("estado").isNull()
-                           | F.col("municipio").isNull()), "locations", "not_null"),
-        _rule(_count_where(locations, _too_long("estado", 50) | _too_long("municipio", 70)
-                           | _too_long("division", 70)), "locations", "length"),
-    ]
-    loc_ids = locations.select("id_region").where(F.col("id_region").isNotNull()).distinct()
-    for table, df in (("energy_rates", energy), ("demand_charges", demand)):
-        id_col, _ = FACT_TABLES[table]
-        parts += [
-            _rule(_shared_or_null(df, [id_col]), table, "primary_key"),
-            _rule(_count_where(df, F.col(id_col).isNull() | F.col("id_region").isNull()
-                               | F.col("mes").isNull()), table, "not_null"),
-            _rule(_count_where(df, _too_long("mes", 15)), table, "length"),
-            _rule(_count_where(df.join(loc_ids, "id_region", "left_anti"), F.lit(True)),
-                  table, "foreign_key"),
-        ]
-    return reduce(DataFrame.unionByName, parts)
+    ids = locations.select("id_region").where(F.col("id_region").isNotNull()).distinct()
+    return _location_violations(locations) \
+        .unionByName(_fact_violations("energy_rates", energy, ids)) \
+        .unionByName(_fact_violations("demand_charges", demand, ids))
 
 
 def orphan_facts(energy: DataFrame, demand: DataFrame, locations: DataFrame) -> DataFrame:

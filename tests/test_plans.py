@@ -70,3 +70,8 @@ def test_no_unpartitioned_window_over_fact_rows(spark, folder):
     for report in (jobs.iqr_fences, jobs.outliers_by_state, jobs.shapiro_wilk, jobs.box_summary,
                    jobs.division_monthly_means, jobs.summary_stats, jobs.null_counts, jobs.correlation_matrix):
         assert not UNPARTITIONED_WINDOW.search(_plan(report(spark, folder))), report.__name__
+
+
+def test_schema_rules_read_each_fact_table_once(spark, folder):
+    plan = _plan(jobs.constraint_violations(spark, folder))
+    assert len(_scans(plan, "energy_rates")) == len(_scans(plan, "demand_charges")) == 1

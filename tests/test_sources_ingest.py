@@ -10,6 +10,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from mvtariff.functions.jsontext import compact_json
 from mvtariff.operators import pages as page_ops
 from mvtariff.plans import ingest, prepare
 from mvtariff.sources import csv, geojson, parquet
@@ -208,3 +209,10 @@ def test_database_tables(spark, tmp_path):
     assert back.columns == e.columns and sorted(back.collect()) == sorted(e.collect())
     assert spark.sql("SHOW PARTITIONS tariffs_test.energy_rates").count() == 2
     assert warehouse.read(spark, "tariffs_test", "demand_charges").count() == 3
+
+
+def test_json_keeps_its_strings_and_numbers(spark):
+    texts = ['{ "a b" : [ 1.50,\n\t2e3 ] }', r'{"q": "say \" x \\" , "r":  "  "}', '"' + "long text " * 20_000 + '"  ', "", None]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = [r.t for r in rows.select("i", compact_json(F.col("t")).alias("t")).orderBy("i").collect()]
+    assert got == ['{"a b":[1.50,2e3]}', r'{"q":"say \" x \\","r":"  "}', texts[2].rstrip(), "", None]

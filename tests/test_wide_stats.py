@@ -240,6 +240,27 @@ def test_kernel_density_example(spark):
     assert math.isclose(at_one["density"], 0.446696, abs_tol=1e-6)
 
 
+@pytest.mark.parametrize("far", [0.0, 40.0, 1e6])
+def test_kernel_density_agrees_with_the_direct_sum_everywhere(spark, far):
+    """Also far out in the tails, and with one value so far off that most grid points have no density."""
+    rng = np.random.default_rng(11)
+    x, counts = np.append(rng.normal(3, 1, 400), far), rng.integers(1, 2000, 401)
+    values = spark.createDataFrame([("x", float(v), int(c)) for v, c in zip(x, counts)], "measure string, value double, cnt long")
+    got = distributions.kernel_density_from(values).orderBy("point").toPandas()
+    n, mean = counts.sum(), np.average(x, weights=counts)
+    h = 0.3 * math.sqrt((counts * (x - mean) ** 2).sum() / (n - 1))
+    z = (got["x"].to_numpy()[:, None] - x) / h
+    direct = (counts * np.exp(-z * z / 2)).sum(axis=1) / (n * h * math.sqrt(2 * math.pi))
+    assert len(got) == 1000 and np.allclose(got["density"], direct, rtol=1e-9, atol=1e-290)
+
+
+def test_kernel_density_without_spread(spark):
+    schema = "measure string, value double, cnt long"
+    assert distributions.kernel_density_from(spark.createDataFrame([], schema)).collect() == []
+    rows = distributions.kernel_density_from(spark.createDataFrame([("x", 2.0, 3)], schema)).collect()
+    assert len(rows) == 1000 and all(r["x"] == 2.0 and r["density"] is None for r in rows)
+
+
 def test_correlation_matrix_is_pairwise_complete(spark, tables):
     e, d, loc, wp = tables
     w21 = wp[wp.anio_x == 2021]
