@@ -1,14 +1,15 @@
 """Drop lines whose template recurs across documents.
 
 Lines are parsed by a tree of fixed depth, as log parsers do: first by their
-number of tokens, then by their leading tokens; what remains is the template,
-in which fields that vary are generalised.  A token with a digit is always a
-field.  In a line of eight tokens or more, any one quarter of the tokens after
-the leading ones may be a field as well, so "Posted by Ann in News" and "Posted
-by Bob in News" can share a template.
+number of tokens, then by their leading tokens, or by a wildcard where these
+vary; what remains is the template, in which fields that vary are generalised.
+A token with a digit is always a field.  Besides, any one part of a line may be
+a field: a token in lines of up to seven, a quarter of the tokens in longer ones.
+So "Posted by Ann in News" and "Posted by Bob in News" share a template.  At
+least four fixed words must remain, which keeps different short sentences apart.
 
 A template recurs if it stands in many different documents, or in fewer the more
-fixed words it has: short lines meet by chance, long passages do not.  A quarter
+fixed words it has: short lines meet by chance, long passages do not.  A part
 is only known to be a field if it varies in many documents.  Documents are told
 apart by a fingerprint of all their words (Charikar, 2002), which copies share
 and near copies almost share: a document that was copied as a whole counts once,
@@ -20,7 +21,9 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import reduce
 from hashlib import blake2b
+from operator import xor
 
 import numpy as np
 import pyarrow as pa
@@ -31,11 +34,11 @@ from mvtariff.llm.near_duplicates import shingle_hashes
 from mvtariff.llm.staging import staged
 from mvtariff.llm.text import as_bytes, blank_separated
 
-LEADING_TOKENS = 3
-FIELDS_FROM_TOKENS = 8
+#: Lines of fewer tokens vary by single tokens, others by quarters.
+QUARTERS_FROM_TOKENS = 8
 QUARTERS = 4
 #: Different documents from which on a template recurs: the most for those of up
-#: to ``SHORT_WORDS`` fixed words or with an open quarter, one less for each word
+#: to ``SHORT_WORDS`` fixed words or with an open part, one less for each word
 #: more, and two at least.
 MOST_DOCUMENTS = 8
 SHORT_WORDS = 4
@@ -43,6 +46,7 @@ SHORT_WORDS = 4
 #: similarity of 0.75 makes as many differ on average.
 COPY_BITS = 11
 
+_FIELD = b"<*>"
 _DIGITS = b"0123456789"
 _DIGIT = re.compile(rb"\d")
 
@@ -57,7 +61,7 @@ def _key(template: int, documents: int) -> int:
 
 
 def template_keys(line: bytes) -> list[int]:
-    """Keys of the templates that a line matches, the one without quarters left open first.
+    """Keys of the templates that a line matches, the one without an open part first.
 
     A blank line matches none.
     """
@@ -65,18 +69,17 @@ def template_keys(line: bytes) -> list[int]:
     if not tokens:
         return []
     if len(line.translate(None, _DIGITS)) < len(line):
-        tokens = [b"<*>" if _DIGIT.search(token) else token for token in tokens]
-    documents = min(MOST_DOCUMENTS, max(2, MOST_DOCUMENTS + SHORT_WORDS - len(tokens) + tokens.count(b"<*>")))
-    leaf = b"%d " % len(tokens) + b" ".join(tokens[:LEADING_TOKENS])
-    if len(tokens) < FIELDS_FROM_TOKENS:
-        return [_key(_digest(leaf + b"\n" + b" ".join(tokens[LEADING_TOKENS:])), documents)]
-    rest = tokens[LEADING_TOKENS:]
-    size = -(-len(rest) // QUARTERS)
-    quarters = [_digest(b"%d " % i + b" ".join(rest[i * size : (i + 1) * size])) for i in range(QUARTERS)]
-    whole = _digest(leaf)
-    for quarter in quarters:
-        whole ^= quarter
-    return [_key(whole, documents), *(_key(whole ^ quarter, MOST_DOCUMENTS) for quarter in quarters)]
+        tokens = [_FIELD if _DIGIT.search(token) else token for token in tokens]
+    fixed = len(tokens) - tokens.count(_FIELD)
+    documents = min(MOST_DOCUMENTS, max(2, MOST_DOCUMENTS + SHORT_WORDS - fixed))
+    if fixed <= SHORT_WORDS:
+        return [_key(_digest(b"%d " % len(tokens) + b" ".join(tokens)), documents)]
+    size = 1 if len(tokens) < QUARTERS_FROM_TOKENS else -(-len(tokens) // QUARTERS)
+    parts = [tokens[i : i + size] for i in range(0, len(tokens), size)]
+    digests = [_digest(b"%d %d " % (len(tokens), i) + b" ".join(part)) for i, part in enumerate(parts)]
+    whole = reduce(xor, digests)
+    opened = [whole ^ digest for part, digest in zip(parts, digests) if 0 < len(part) - part.count(_FIELD) <= fixed - SHORT_WORDS]
+    return [_key(whole, documents), *(_key(template, MOST_DOCUMENTS) for template in opened)]
 
 
 def fingerprint(text: bytes) -> int:
@@ -136,8 +139,10 @@ def without_recurring_lines(documents: DataFrame, n_dropped: str | None = None)
     )
     templates = staged(templates, "templates")
     recurring = (
-        templates.groupBy("template")
-        .agg(F.countDistinct("print").alias("n"), F.min("doc_id").alias("owner"), F.min_by("print", "doc_id").alias("first"))
+        templates.groupBy("template", "print")
+        .agg(F.min("doc_id").alias("doc_id"))
+        .groupBy("template")
+        .agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("owner"), F.min_by("print", "doc_id").alias("first"))
         .where(F.col("n") > F.col("template").bitwiseAND(7))
         .drop("n")
     )

@@ -134,6 +134,16 @@ def test_all_lines_of_a_recurring_block_go(spark):
     assert {r.doc_id: r.text for r in rows if r.doc_id} == {i: own[i] for i in range(1, 12)}
 
 
+def test_names_are_fields_wherever_they_stand_and_short_sentences_stay_apart(spark):
+    names = "Ann Bob Cleo Dan Eve Finn Gus Hal Ida Jon".split()
+    sentences = [f"{a} {b}" for a, b in zip(("We saw the", "They like a", "You sold my", "I want one", "She has the") * 2, names)]
+    forms = ["Posted by {} in News", "{} wrote this in our forum", "Send {} a message about this page or read all the others", "{} liked it"]
+    own = ["\n".join([" ".join(prose(600 + i, 20)), sentences[i]]) for i in range(10)]
+    texts = ["\n".join([own[i], *(form.format(name) for form in forms)]) for i, name in enumerate(names)]
+    rows = line_templates.without_recurring_lines(table(spark, texts)).collect()
+    assert {r.doc_id: r.text for r in rows} == {0: texts[0], **{i: f"{own[i]}\n{names[i]} liked it" for i in range(1, 10)}}
+
+
 def test_long_passages_recur_from_two_documents_on_and_short_lines_do_not(spark):
     passage, short = " ".join(prose(800, 50)), " ".join(prose(801, 3))
     own = [" ".join(prose(810 + i, 60)) for i in range(3)]
