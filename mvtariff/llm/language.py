@@ -30,6 +30,7 @@ from mvtariff.llm.text import as_bytes
 FEATURES = 4096
 #: Labelled rows of each language that the machines are fitted on, at most.
 SAMPLE_PER_LANGUAGE = 600
+SAMPLE_PARTS = 256
 #: Upper bound of a machine's dual weights (the C of a linear SVM).
 COST = 50.0
 #: Share of a text that a trigram has in a language where it was never seen.
@@ -175,8 +176,11 @@ def fit(labelled: DataFrame) -> LanguageModel | None:
     letters are left out; without any other row there is no model.
     """
     labelled = labelled.select(F.col("doc_id").alias("id"), "text", "lang").where("lang is not null")
-    in_order = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
-    sample = labelled.select("id", "lang").withColumn("place", F.row_number().over(in_order)).where(F.col("place") <= SAMPLE_PER_LANGUAGE)
+    # The first of each part of a language, then the first of these: no task gets rows from every input task.
+    sample = labelled.select("id", "lang", F.xxhash64("id").alias("hash"))
+    for group in (["lang", F.pmod("hash", F.lit(SAMPLE_PARTS))], ["lang"]):
+        place = F.row_number().over(Window.partitionBy(*group).orderBy("hash", "id"))
+        sample = sample.withColumn("place", place).where(F.col("place") <= SAMPLE_PER_LANGUAGE)
     chosen = labelled.where(has_letter("text")).join(F.broadcast(sample.select("id").distinct()), "id", "left_semi")
     rows = chosen.select("lang", "text").mapInArrow(_features, "lang string, features binary").collect()
     if not rows:

@@ -69,8 +69,8 @@ def positional_index(frequencies: dict[str, int], n_documents: int) -> dict:
     return {"postings": postings, "passages": passages, "rarest": sorted(rarest_of_all)}
 
 
-def _matches(words: Column, index: Column) -> Column:
-    """Places ``(passage, start, score)`` where a passage's key phrase stands."""
+def _matches(words: Column, index: Column, indexed: list[str]) -> Column:
+    """Places ``(passage, start, score)`` where a passage's key phrase stands; only ``indexed`` words are looked up."""
     def postings_of(word: Column, at: Column) -> Column:
         same = F.filter(index["postings"], lambda p: p["word"] == word)
         return F.transform(same, lambda p: F.struct(p["passage"].alias("passage"), (at - p["offset"]).alias("start")))
@@ -89,7 +89,11 @@ def _matches(words: Column, index: Column) -> Column:
             passage["label"].alias("label"), passage["base"].alias("base"), start["start"].cast("long").alias("start"), key.alias("key"), (shared / whole).alias("score")
         )
 
-    hits = F.flatten(F.transform(words, postings_of))
+    def if_indexed(word: Column, at: Column) -> Column:
+        return F.when(word.isin(indexed), F.struct(word.alias("word"), at.alias("at")))
+
+    looked_up = F.filter(F.transform(words, if_indexed), lambda found: found.isNotNull())
+    hits = F.flatten(F.transform(looked_up, lambda found: postings_of(found["word"], found["at"])))
     starts = F.transform(F.array(F.array_sort(hits)), agreeing)[0]
     return F.filter(F.transform(starts, compared), lambda found: found["key"])
 
@@ -108,9 +112,10 @@ def licence_report(documents: DataFrame) -> DataFrame:
     held = documents.select(F.explode(F.array_intersect(_words("text"), listed)).alias("word"))
     frequencies = {row.word: row["count"] for row in held.groupBy("word").count().collect()}
     index = positional_index(frequencies, documents.count())
+    indexed = sorted({posting["word"] for posting in index["postings"]})
     literal = F.from_json(F.lit(json.dumps(index)), _INDEX)
     found = documents.select("doc_id", _words("text").alias("words"))
-    places = F.transform(F.array(F.struct("words", literal.alias("index"))), lambda x: _matches(x["words"], x["index"]))[0]
+    places = F.transform(F.array(F.struct("words", literal.alias("index"))), lambda x: _matches(x["words"], x["index"], indexed))[0]
     has_rare = F.arrays_overlap("words", F.array(*map(F.lit, index["rarest"])))
     found = found.select("doc_id", F.size("words").cast("long").alias("n_words"), F.when(has_rare, places).alias("places"))
     found = found.withColumn("places", F.coalesce("places", F.array().cast(_PLACES)))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter
 
@@ -49,3 +50,36 @@ def repeated_words(text: str | None) -> int:
     windows = list(zip(words, words[1:], words[2:]))
     counts = Counter(windows)
     return len({i + k for i, w in enumerate(windows) if counts[w] > 1 for k in range(3)})
+
+
+def quality(text: str | None) -> dict:
+    """The measures of a text and whether it fails on its own."""
+    words, lines = WORD.findall(text or ""), (text or "").split("\n")
+    repeated = repeated_words(text)
+    return {
+        "n_words": len(words), "word_chars": sum(map(len, words)), "n_symbols": len(re.findall(r"[#*$%&|<>]", text or "")),
+        "n_dup_lines": sum(1 for i, line in enumerate(lines) if WORD.search(line) and line in lines[:i]),
+        "n_repeat_words": repeated, "base_failed": len(words) < 50 or 100 * repeated > 50 * len(words),
+    }
+
+
+def licences(text: str | None, phrases: list[tuple[str, str]]) -> dict:
+    """Places of licence phrases."""
+    words = ALPHANUMERIC.findall(lower(text))
+    places = [(i, label) for label, phrase in phrases for i in range(len(words)) if words[i : i + len(phrase.split())] == phrase.split()]
+    starts = [i for i, _ in places]
+    return {
+        "n_words": len(words), "n_base": len(places), "first_word": min(starts, default=None), "last_word": max(starts, default=None),
+        "base_labels": ",".join(sorted({label for _, label in places})),
+    }
+
+
+def word_likelihoods(texts: dict[int, str | None], training: set[int]) -> dict[int, tuple[int, int, int, float]]:
+    """Tokens, known tokens, training tokens and the smoothed log probability of each text; every text has an end token."""
+    tokens = {i: [*WORD.findall(lower(text)), None] for i, text in texts.items()}
+    counts = Counter(token for i in training for token in tokens[i])
+    total = counts.total()
+    return {
+        i: (len(own), sum(token in counts for token in own), total, sum(math.log10((counts[token] + 1) / (total + len(counts) + 1)) for token in own))
+        for i, own in tokens.items()
+    }
