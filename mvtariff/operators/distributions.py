@@ -339,8 +339,8 @@ def _cross_pair_row(a: str, b: str, x: Column, y: Column) -> Column:
         x["max_a"].alias("max_a"), y["min_a"].alias("min_b"), y["max_a"].alias("max_b"))
 
 
-def _pearson(parts: DataFrame) -> DataFrame:
-    """Pearson r of every ordered pair from the statistics of disjoint parts of the rows.
+def _pearson(parts: DataFrame, pairs: list[tuple[str, str]]) -> DataFrame:
+    """Pearson r of ``pairs``, both ways round, from the statistics of disjoint parts of the rows.
 
     Deviations inside the parts and those of the parts' means from the common
     mean add up, so no large sums of squares are subtracted.
@@ -359,20 +359,14 @@ def _pearson(parts: DataFrame) -> DataFrame:
     r = F.when(F.col("measure_a") == F.col("measure_b"), F.lit(1.0)) \
         .otherwise(F.col("ab") / F.sqrt(F.col("aa")) / F.sqrt(F.col("bb")))
     defined = (n >= 2) & F.col("vary") & (F.col("aa") > 0) & (F.col("bb") > 0)
-    one_way = parts.select(*pair).distinct().join(sums, pair, "left").select(*pair, F.when(defined, r).alias("r"))
+    every = parts.sparkSession.createDataFrame(pairs, "measure_a string, measure_b string")
+    one_way = every.join(sums, pair, "left").select(*pair, F.when(defined, r).alias("r"))
     return one_way.select(F.explode(F.array_distinct(F.array(
         F.struct("measure_a", "measure_b", "r"),
         F.struct(F.col("measure_b").alias("measure_a"), F.col("measure_a").alias("measure_b"), "r")))).alias("x")) \
         .select("x.*")
 
 
-def _all_pairs(spark, pairs) -> DataFrame:
-    """A part without rows for each pair, so that pairs without values are reported too."""
-    none = F.struct(*[F.lit(0 if f == "n" else None).cast("double").alias(f) for f in (
-        "n", "aa", "bb", "ab", "mean_a", "mean_b", "min_a", "max_a", "min_b", "max_b")])
-    return spark.range(1).select(F.inline(F.array(*[_pair_row(a, b, none, F.lit(1)) for a, b in pairs])))
-
-
 def correlation_matrix_rows(rows: DataFrame, measures=MEASURES) -> DataFrame:
     """Pearson r of every ordered pair of columns of plain rows (pairwise complete)."""
     pairs = _unordered_pairs(list(measures))
@@ -380,7 +374,7 @@ def correlation_matrix_rows(rows: DataFrame, measures=MEASURES) -> DataFrame:
     # One row, which the steps below read several times.
     one = rows.agg(*[_pair_stats(a, b).alias(f"{a}-{b}") for a, b in pairs]).checkpoint(eager=True)
     return _pearson(one.select(F.inline(F.array(*[
-        _pair_row(a, b, F.col(f"`{a}-{b}`"), F.lit(1)) for a, b in pairs]))))
+        _pair_row(a, b, F.col(f"`{a}-{b}`"), F.lit(1)) for a, b in pairs]))), pairs)
 
 
 def correlation_matrix(energy: DataFrame, demand: DataFrame, locations: DataFrame, year: int) -> DataFrame:
@@ -406,8 +400,7 @@ def correlation_matrix(energy: DataFrame, demand: DataFrame, locations: DataFram
             for a, b in _unordered_pairs(list(measures))]
     rows += [_cross_pair_row(a, b, F.col(f"`{a}-{a}`"), F.col(f"`{b}-{b}`"))
              for a in ENERGY_MEASURES for b in DEMAND_MEASURES]
-    return _pearson(keyed.select(F.inline(F.array(*rows))).unionByName(
-        _all_pairs(energy.sparkSession, _unordered_pairs(list(MEASURES)))))
+    return _pearson(keyed.select(F.inline(F.array(*rows))), _unordered_pairs(list(MEASURES)))
 
 
 def correlation_strength(matrix: DataFrame) -> DataFrame:
