@@ -33,6 +33,14 @@ def _prepared(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_pages_meet_the_panel_before_prices_are_taken_apart(spark, tables):
+    saved = builders.pages(spark, [(1, 2021, "ENERO", "LOMA BRAVA", "AÑIL", "SUR", page(price_table(standard_rows())))])
+    found = panel.reconcile_pages(saved, panel.price_panel(*tables))
+    assert found.count() == 5
+    plan = _prepared(found)
+    assert "Exchange" not in plan[:plan.index("Generate")] and "Join" not in plan[:plan.index("Generate")]
+
+
 def test_wide_csv_is_written_compressed(spark, tables, tmp_path):
     for name, table in zip(("energy_rates", "demand_charges", "locations"), tables):
         table.write.parquet(str(tmp_path / f"{name}.parquet"))
