@@ -41,6 +41,15 @@ def test_pages_meet_the_panel_before_prices_are_taken_apart(spark, tables):
     assert "Exchange" not in plan[:plan.index("Generate")] and "Join" not in plan[:plan.index("Generate")]
 
 
+def test_pages_of_one_file_are_parsed_by_several_tasks(spark, tmp_path):
+    saved = builders.pages(spark, [(i, 2021, "ENERO", "LOMA BRAVA", "AÑIL", "SUR", page(price_table(standard_rows()))) for i in range(40)])
+    landing, out, checkpoint = (str(tmp_path / n) for n in ("landing", "out", "checkpoint"))
+    saved.coalesce(1).write.parquet(landing)
+    incremental.start_incremental_ingest(spark, landing, out, checkpoint).awaitTermination()
+    assert incremental.incremental_result(spark, out).count() == 80
+    assert len(glob.glob(f"{out}/parsed/part-*")) > 1
+
+
 def test_wide_csv_is_written_compressed(spark, tables, tmp_path):
     for name, table in zip(("energy_rates", "demand_charges", "locations"), tables):
         table.write.parquet(str(tmp_path / f"{name}.parquet"))
