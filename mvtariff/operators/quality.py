@@ -204,16 +204,19 @@ def count_state_month(energy: DataFrame, locations: DataFrame, year: int, month:
 
 
 def ingest_progress(energy: DataFrame, locations: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Per loaded (anio, mes): the furthest place in catalog order that has rows, and the row count."""
+    """Per loaded (anio, mes): the furthest place in catalog order that has rows, and the row count.
+
+    Rows are counted per location and month before they meet the places, so a
+    location with a large share of the rows joins as a handful of counts.
+    """
     place_pos = catalog.groupBy("estado", "municipio").agg(
         F.max(F.struct("estado_pos", "municipio_pos")).alias("pos"))
-    loc = locations.select("id_region", "estado", "municipio")
-    matched = energy.select("id_region", "anio", "mes").join(loc, "id_region", "inner") \
-        .join(place_pos, ["estado", "municipio"], "inner")
+    places = locations.select("id_region", "estado", "municipio").join(place_pos, ["estado", "municipio"], "inner")
+    matched = energy.groupBy("id_region", "anio", "mes").agg(F.count(F.lit(1)).alias("n")).join(places, "id_region", "inner")
     reached = matched.groupBy("anio", "mes").agg(
         F.max(F.struct(F.col("pos.estado_pos"), F.col("pos.municipio_pos"),
                        F.col("estado"), F.col("municipio"))).alias("r"),
-        F.count(F.lit(1)).alias("n_rows"))
+        F.sum("n").alias("n_rows"))
     return reached.select("anio", "mes", "r.estado", "r.municipio", "r.estado_pos",
                           "r.municipio_pos", "n_rows")
 

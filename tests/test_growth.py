@@ -33,6 +33,14 @@ def _prepared(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_progress_counts_rows_before_they_meet_places(spark, tables):
+    energy, _, locations = tables
+    catalog = builders.catalog(spark, [("CIUDAD CAPITAL", 1, "CENTRO", 1, ["NORTE"]), ("LOMA BRAVA", 2, "AÑIL", 1, ["SUR"])])
+    reached = quality.ingest_progress(energy, locations, catalog)
+    assert [tuple(r) for r in reached.collect()] == [(2021, "ENERO", "LOMA BRAVA", "AÑIL", 2, 1, 8)]
+    assert "keys=[id_region" in _plan(reached)
+
+
 def test_pages_meet_the_panel_before_prices_are_taken_apart(spark, tables):
     saved = builders.pages(spark, [(1, 2021, "ENERO", "LOMA BRAVA", "AÑIL", "SUR", page(price_table(standard_rows())))])
     found = panel.reconcile_pages(saved, panel.price_panel(*tables))
