@@ -63,3 +63,11 @@ def test_wide_csv_is_written_compressed(spark, tables, tmp_path):
         table.write.parquet(str(tmp_path / f"{name}.parquet"))
     back = jobs.csv_sink(spark, str(tmp_path))
     assert back.count() == 16 and all(f.endswith(".csv.gz") for f in back.inputFiles())
+
+
+def test_column_kinds_are_met_in_one_pass(spark):
+    texts = spark.createDataFrame([("1", "1", "2021-01-01 10:00", None), ("99999999999999999999", "x", "2021-01-02T10:00:00", None)],
+                                  "a string, b string, c string, d string")
+    types = csv.column_types(texts)
+    assert [r["data_type"] for r in types.collect()] == ["number", "text", "timestamp", "number"]
+    assert "every" not in _plan(types) and _plan(types).count("partial_bit_or") >= 4
