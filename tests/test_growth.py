@@ -41,6 +41,11 @@ def test_progress_counts_rows_before_they_meet_places(spark, tables):
     assert "keys=[id_region" in _plan(reached)
 
 
+def test_price_history_is_not_moved_price_by_price(tables):
+    plan = _prepared(tariffs.price_history(*tables))
+    assert "Exchange" not in plan[:plan.index("Generate")]
+
+
 def test_pages_meet_the_panel_before_prices_are_taken_apart(spark, tables):
     saved = builders.pages(spark, [(1, 2021, "ENERO", "LOMA BRAVA", "AÑIL", "SUR", page(price_table(standard_rows())))])
     found = panel.reconcile_pages(saved, panel.price_panel(*tables))
