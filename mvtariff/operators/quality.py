@@ -85,6 +85,20 @@ def rows_with_nulls(facts: DataFrame, table: str = "demand_charges") -> DataFram
 
 # -- duplicates ------------------------------------------------------------------
 
+#: Tasks that compare rows.  Up to 200, Spark's shuffle also writes rows straight through without holding them.
+COMPARING_TASKS = 100
+
+
+def _equal_rows_together(facts: DataFrame, *columns: str) -> DataFrame:
+    """Rows dealt out by ``columns``, so that grouping by these holds a small share of the table per task.
+
+    Nearly all rows differ.  Grouping them where they are read would hold each
+    file split in memory and shuffle as much; and since rows shuffle well
+    compressed, adaptive execution would merge them into few large tasks.
+    """
+    return facts.repartition(COMPARING_TASKS, *columns)
+
+
 def duplicate_groups(energy: DataFrame, demand: DataFrame) -> DataFrame:
     """Groups of two or more fact rows equal in everything but surrogate id and load time."""
     out = []
@@ -92,7 +106,7 @@ def duplicate_groups(energy: DataFrame, demand: DataFrame) -> DataFrame:
     for table, df in (("energy_rates", energy), ("demand_charges", demand)):
         _, prices = FACT_TABLES[table]
         keys = ["id_region", "anio", "mes", *prices]
-        groups = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
+        groups = _equal_rows_together(df.select(*keys), *keys).groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
         out.append(groups.select(
             F.lit(table).alias("table_name"), "id_region", "anio", "mes",
             *[(F.col(p) if p in prices else F.lit(None).cast("decimal(10,4)")).alias(p) for p in all_prices],
@@ -107,7 +121,7 @@ def drop_duplicate_rows(facts: DataFrame, subset=None, id_column: str = "id_tari
     choice is an aggregate (``min_by``), so hot groups are combined map-side.
     """
     if subset is None:
-        return facts.dropDuplicates()
+        return _equal_rows_together(facts, *facts.columns).dropDuplicates()
     others = [c for c in facts.columns if c not in subset]
     kept = facts.groupBy(*subset).agg(
         F.min_by(F.struct(*others), F.col(id_column)).alias("_kept"))

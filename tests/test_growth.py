@@ -41,6 +41,16 @@ def test_progress_counts_rows_before_they_meet_places(spark, tables):
     assert "keys=[id_region" in _plan(reached)
 
 
+def test_equal_rows_are_grouped_by_many_tasks(spark, tables):
+    energy, demand, _ = tables
+    again = energy.withColumn("id_tarifa", energy["id_tarifa"] + 100)
+    groups = quality.duplicate_groups(energy.union(again), demand.limit(2))
+    assert sorted((r["id_region"], r["base"], r["n"]) for r in groups.collect()) == [(1, 1, 2), (1, 2, 2), (1, 3, 4), (2, 1, 2), (2, 2, 4), (2, 3, 2)]
+    for found in (quality.duplicate_groups(energy, demand), quality.drop_duplicate_rows(energy)):
+        below = [part.split("\n")[1] for part in _prepared(found).split("Exchange")[1:]]
+        assert below and not any("Aggregate" in operator for operator in below)
+
+
 def test_price_history_is_not_moved_price_by_price(tables):
     plan = _prepared(tariffs.price_history(*tables))
     assert "Exchange" not in plan[:plan.index("Generate")]
