@@ -52,14 +52,35 @@ def for_year(df: DataFrame, year: int | None) -> DataFrame:
     return df if year is None else df.where(F.col("anio") == F.lit(year))
 
 
+#: Tasks that pair one year's rows, and the energy rows of one location and year that a task takes at a time.
+PAIRING_TASKS, SLICE_ROWS = 32, 50_000
+
+
+def dealt_for_pairing(energy: DataFrame, demand: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both tables dealt out by location, year and ``_slice``, for :func:`join_facts` with ``sliced``.
+
+    The product has many times the rows of its inputs, so tasks of the usual
+    input size would be too large, and a location with many repeated loads
+    would keep one task busy alone.  Its energy rows are cut into slices by
+    their id; each slice meets a copy of the location's few demand rows.
+    """
+    busy = F.broadcast(energy.groupBy(*KEY).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > SLICE_ROWS))
+    slices = F.coalesce(F.ceil(F.col("_rows") / SLICE_ROWS), F.lit(1)).cast("int")
+    e = energy.join(busy, KEY, "left").withColumn("_slice", F.pmod(F.hash("id_tarifa"), slices))
+    d = demand.join(busy, KEY, "left").withColumn("_slice", F.explode(F.sequence(F.lit(0), slices - 1)))
+    return tuple(side.select(*columns, "_slice").repartition(PAIRING_TASKS, *KEY, "_slice")
+                 for side, columns in ((e, energy.columns), (d, demand.columns)))
+
+
 def join_facts(energy: DataFrame, demand: DataFrame, year: int | None = None,
-               align_months: bool = False) -> DataFrame:
+               align_months: bool = False, sliced: bool = False) -> DataFrame:
     """Pair energy rows with demand rows of the same location and year.
 
     Clashing names take ``_x`` (energy) and ``_y`` (demand).  With
     ``align_months`` the month text must match too.  Rows without a partner
     drop out.  The join is a shuffle join on ``(id_region, anio)``; adaptive
-    execution splits a skewed location across several tasks.
+    execution splits a skewed location across several tasks.  ``sliced``
+    tables come from :func:`dealt_for_pairing` and are not shuffled again.
     """
     e = for_year(energy, year).withColumnsRenamed(
         {"anio": "anio_x", "mes": "mes_x", "loaded_at": "loaded_at_x"})
@@ -68,6 +89,9 @@ def join_facts(energy: DataFrame, demand: DataFrame, year: int | None = None,
     cond = (e["id_region"] == d["_d_region"]) & (e["anio_x"] == d["anio_y"])
     if align_months:
         cond = cond & (e["mes_x"] == d["mes_y"])
+    if sliced:
+        d = d.withColumnRenamed("_slice", "_d_slice")
+        return e.join(d, cond & (e["_slice"] == d["_d_slice"]), "inner").drop("_d_region", "_slice", "_d_slice")
     return e.join(d, cond, "inner").drop("_d_region")
 
 
@@ -84,9 +108,13 @@ def join_locations(facts: DataFrame, locations: DataFrame) -> DataFrame:
 
 def wide_rows(energy: DataFrame, demand: DataFrame, locations: DataFrame,
               year: int | None = None, align_months: bool = False) -> DataFrame:
-    """The materialised wide rows (see the module docstring)."""
-    pairs = join_facts(energy, demand, year, align_months)
-    return join_locations(pairs, locations).select(*WIDE_COLUMNS)
+    """The materialised wide rows (see the module docstring).
+
+    Demand rows get their location before they are paired, so only fact rows
+    are shuffled and sorted, never the product.
+    """
+    placed = join_locations(for_year(demand, year), locations)
+    return join_facts(energy, placed, year, align_months).select(*WIDE_COLUMNS)
 
 
 # ---------------------------------------------------------------------------

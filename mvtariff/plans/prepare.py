@@ -43,13 +43,14 @@ def distinct_wide_rows(energy: DataFrame, demand: DataFrame, locations: DataFram
     """Wide rows with rows repeated in every column kept once.
 
     A wide row holds every column of its energy row, its demand row and its
-    location, so two wide rows are equal exactly when their three source rows
-    are.  De-duplicating the three inputs therefore gives the de-duplicated
-    product, while shuffling linear input instead of the product.
+    location, so two wide rows are equal exactly when their source rows are.
+    De-duplicating the inputs therefore gives the de-duplicated product, while
+    shuffling linear input instead of the product.  Equal rows are dealt to
+    the same task, which drops the repeats and pairs what is left.
     """
-    return wide.wide_rows(wide.for_year(energy, year).dropDuplicates(),
-                          wide.for_year(demand, year).dropDuplicates(),
-                          locations.dropDuplicates(), year)
+    placed = wide.join_locations(wide.for_year(demand, year), locations)
+    e, d = wide.dealt_for_pairing(wide.for_year(energy, year), placed)
+    return wide.join_facts(e.dropDuplicates(), d.dropDuplicates(), year, sliced=True).select(*wide.WIDE_COLUMNS)
 
 
 def annual_prepare(energy: DataFrame, demand: DataFrame, locations: DataFrame, path: str,

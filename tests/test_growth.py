@@ -8,9 +8,11 @@ from __future__ import annotations
 import glob
 
 import pytest
+from pyspark.sql import functions as F
 
 from mvtariff import jobs
-from mvtariff.operators import panel, quality, tariffs
+from mvtariff.operators import panel, quality, tariffs, wide
+from mvtariff.plans import prepare
 from mvtariff.sources import csv
 from mvtariff.streaming import incremental
 from tests import builders
@@ -73,6 +75,21 @@ def test_pages_of_one_file_are_parsed_by_several_tasks(spark, tmp_path):
     assert len(glob.glob(f"{out}/parsed/part-*")) > 1
 
 
+def test_places_are_attached_before_rows_are_paired(tables):
+    for rows in (wide.wide_rows(*tables), prepare.distinct_wide_rows(*tables, 2021)):
+        plan = _plan(rows)
+        assert "anio" in plan[plan.index("Join"):].split("\n")[0]
+
+
+def test_a_location_with_many_loads_is_paired_by_several_tasks(tables, monkeypatch):
+    monkeypatch.setattr(wide, "SLICE_ROWS", 1)
+    energy, demand, locations = tables
+    rows = prepare.distinct_wide_rows(energy.union(energy), demand.union(demand), locations.union(locations), 2021)
+    found = rows.withColumn("task", F.spark_partition_id()).where("id_region = 1").collect()
+    assert len({(r["id_tarifa"], r["id_infraestructura"]) for r in found}) == len(found) == 8
+    assert len({r["task"] for r in found}) > 1
+
+
 def test_wide_csv_is_written_compressed(spark, tables, tmp_path):
     for name, table in zip(("energy_rates", "demand_charges", "locations"), tables):
         table.write.parquet(str(tmp_path / f"{name}.parquet"))
