@@ -103,3 +103,17 @@ def test_column_kinds_are_met_in_one_pass(spark):
     types = csv.column_types(texts)
     assert [r["data_type"] for r in types.collect()] == ["number", "text", "timestamp", "number"]
     assert "every" not in _plan(types) and _plan(types).count("partial_bit_or") >= 4
+
+
+def test_typed_copies_read_their_texts_once(spark, monkeypatch):
+    monkeypatch.setattr(csv, "FIRST_ROWS", 10)
+    read = spark.sparkContext.accumulator(0)
+
+    def passed(text):
+        read.add(1)
+        return text
+
+    rows = spark.range(1000).repartition(4).select(F.udf(passed)(F.col("id").cast("string")).alias("a"))
+    path, types = csv.write_inferred(rows, "typed")
+    assert read.value < 1500
+    assert spark.read.parquet(path).agg(F.sum("a")).first()[0] == 499500 and types.first()["data_type"] == "integer"

@@ -119,6 +119,27 @@ def test_column_types_follow_from_all_values(spark, tmp_path):
     assert [f.dataType.simpleString() for f in read.schema] == ["bigint", "double", "double", "timestamp", "string", "string", "string", "double"]
 
 
+@pytest.mark.parametrize("later,kinds", [
+    (("2", "3", "x", None, "2024-01-02 03:04"), ["integer", "number", "text", "number", "timestamp"]),
+    (("2.5", "3", "4", "7", None), ["number", "number", "text", "integer", "timestamp"]),
+    ((" 2", "n/a", "x", None, "2024-01-02"), ["text", "text", "text", "number", "text"])])
+def test_typed_copies_follow_from_all_values(spark, monkeypatch, later, kinds):
+    monkeypatch.setattr(csv, "FIRST_ROWS", 1)
+    rows = [("1", "0.5", "y", None, "2024-01-01T00:00:00"), later, later]
+    texts = spark.createDataFrame(rows, "`a.b` string, b string, c string, d string, e string").coalesce(1)
+    path, types = csv.write_inferred(texts, "typed")
+    assert [r.data_type for r in types.orderBy("position").collect()] == kinds
+    assert sorted(types.collect()) == sorted(csv.column_types(texts).collect())
+    assert sorted(map(str, spark.read.parquet(path).collect())) == sorted(map(str, csv.csv_inferred(texts, types).collect()))
+
+
+def test_a_file_without_rows_has_a_typed_copy(spark, tmp_path):
+    csv.csv_sink(spark.createDataFrame([], "a string, b string"), str(tmp_path / "empty"))
+    path, types = csv.write_inferred(csv.csv_texts(spark, str(tmp_path / "empty")), "typed")
+    assert [tuple(r) for r in types.collect()] == [("a", 1, "number", 0), ("b", 2, "number", 0)]
+    assert spark.read.parquet(path).count() == 0
+
+
 def test_monthly_loads_add_nothing_twice(spark, tmp_path):
     saved = builders.pages(spark, [
         (1, 2024, "FEBRERO", "E", "M", "D", PAGE), (2, 2024, "ENERO", "E", "M", "D", PAGE), (3, 2024, "FEBRERO", "F", "N", None, "<p>closed</p>"),
