@@ -58,6 +58,12 @@ def test_price_history_is_not_moved_price_by_price(tables):
     assert "Exchange" not in plan[:plan.index("Generate")]
 
 
+def test_pages_to_fetch_are_not_moved_month_by_month(spark, tables):
+    catalog = builders.catalog(spark, [("LOMA BRAVA", 2, "AÑIL", 1, ["SUR"])])
+    plan = _prepared(panel.refetch_plan(catalog, *tables))
+    assert "Exchange" not in plan[:plan.index("Generate")]
+
+
 def test_pages_meet_the_panel_before_prices_are_taken_apart(spark, tables):
     saved = builders.pages(spark, [(1, 2021, "ENERO", "LOMA BRAVA", "AÑIL", "SUR", page(price_table(standard_rows())))])
     found = panel.reconcile_pages(saved, panel.price_panel(*tables))
