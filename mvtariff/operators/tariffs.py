@@ -57,25 +57,24 @@ def price_history(energy: DataFrame, demand: DataFrame, locations: DataFrame) ->
 
     A load replaces the price on record, even by none, and stays until a later
     load has another.  Of loads at the same time the one with the greatest row
-    id counts.  Loads are gathered by place and month once, with all their prices
-    in one row; the later steps work on the rows of a place and month where they are.
+    id counts.  Loads are gathered by place and month and sorted by time once, with
+    all their prices in one row; they are taken apart when their time spans are known.
     """
     ids, spans = remaining_ids(locations).select("id_region", "merged_id"), []
     by_place = Window.partitionBy("merged_id", *PERIOD).orderBy("loaded_at")
-    series = Window.partitionBy("merged_id", *PERIOD, "measure").orderBy("loaded_at")
+    next_change = "lead(CASE WHEN {}_changed THEN loaded_at END) IGNORE NULLS OVER (PARTITION BY merged_id, anio, month_num ORDER BY loaded_at)"
     for facts, row_id, measures in ((energy, "id_tarifa", ENERGY_MEASURES), (demand, "id_infraestructura", DEMAND_MEASURES)):
         dated = facts.withColumn("month_num", clean_month(F.col("mes"))).where(F.col("month_num").isNotNull())
         last = dated.join(ids, "id_region").select("merged_id", *PERIOD, "loaded_at", row_id, *measures) \
             .repartition("merged_id", *PERIOD).groupBy("merged_id", *PERIOD, "loaded_at") \
             .agg(F.max_by(F.struct(*measures), row_id).alias("last"))
         earlier = last.withColumn("earlier", F.lag(F.struct("last")).over(by_place))
-        prices = F.array(*[F.struct(F.lit(m).alias("measure"), F.col(f"last.{m}").alias("value"), F.col(f"earlier.last.{m}").alias("before"))
-                           for m in measures])
-        changes = earlier.select("merged_id", *PERIOD, "loaded_at", F.col("earlier").isNull().alias("first"), F.inline(prices)) \
-            .where(F.col("first") | ~F.col("value").eqNullSafe(F.col("before")))
-        spans.append(changes.select(
-            F.col("merged_id").alias("id_region"), *PERIOD, "measure", F.col("loaded_at").alias("valid_from"),
-            F.lead("loaded_at").over(series).alias("valid_to"), F.col("value").alias("price")))
+        changes = earlier.withColumns({
+            f"{m}_changed": F.col("earlier").isNull() | ~F.col(f"last.{m}").eqNullSafe(F.col(f"earlier.last.{m}")) for m in measures})
+        ends = changes.withColumns({f"{m}_until": F.expr(next_change.format(m)) for m in measures})
+        prices = F.array(*[F.struct(F.lit(m).alias("measure"), F.col("loaded_at").alias("valid_from"), F.col(f"{m}_until").alias("valid_to"),
+                                    F.col(f"last.{m}").alias("price"), F.col(f"{m}_changed").alias("changed")) for m in measures])
+        spans.append(ends.select(F.col("merged_id").alias("id_region"), *PERIOD, F.inline(prices)).where("changed").drop("changed"))
     return spans[0].union(spans[1])
 
 

@@ -58,6 +58,11 @@ def test_price_history_is_not_moved_price_by_price(tables):
     assert "Exchange" not in plan[:plan.index("Generate")]
 
 
+def test_price_history_sorts_loads_once(tables):
+    plan = _prepared(tariffs.price_history(*tables))
+    assert plan[:plan.index("Exchange")].count("Sort [") == 1
+
+
 def test_pages_to_fetch_are_not_moved_month_by_month(spark, tables):
     catalog = builders.catalog(spark, [("LOMA BRAVA", 2, "AÑIL", 1, ["SUR"])])
     plan = _prepared(panel.refetch_plan(catalog, *tables))

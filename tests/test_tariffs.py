@@ -65,6 +65,19 @@ def test_prices_stay_on_record_until_they_change(spark):
     assert spans == {"base": [(1, 3, 5), (3, 4, None), (4, 6, 5), (6, None, 7)], "intermedia": [(1, None, 1)], "punta": [(1, None, None)]}
 
 
+def test_history_with_missing_keys_and_repeated_rows(spark):
+    loads = [(1, 1, 2024, "ENERO", 10, day(2)), (1, 1, 2024, "ENERO", 10, day(2)), (2, 1, 2024, "ENERO", 20, None), (3, 2, 2024, "ENERO", 20, day(3)),
+             (4, 1, None, "ENERO", 30, day(1)), (5, None, 2024, "ENERO", 40, day(1)), (6, 1, 2024, None, 50, day(1)), (7, 9, 2024, "ENERO", 60, day(1))]
+    demand = spark.createDataFrame([(i, r, y, m, Decimal(p), None, at) for i, r, y, m, p, at in loads], builders.DEMAND_SCHEMA)
+    places = builders.locations(spark, [(1, "E", "M", None), (2, "e", "m ", None)])
+    history = tariffs.price_history(builders.energy(spark, []), demand, places)
+    found = {(r.anio, r.measure, r.valid_from and r.valid_from.day): (r.id_region, r.valid_to and r.valid_to.day, r.price and int(r.price)) for r in history.collect()}
+    assert found == {
+        (2024, "distribucion", None): (1, 2, 20), (2024, "distribucion", 2): (1, 3, 10), (2024, "distribucion", 3): (1, None, 20),
+        (2024, "capacidad", None): (1, None, None), (None, "distribucion", 1): (1, None, 30), (None, "capacidad", 1): (1, None, None)}
+    assert history.count() == len(found)
+
+
 def _tariff(spark, rows):
     return spark.createDataFrame([(d, m, 2024, n, Decimal(p), 1, 1) for d, m, n, p in rows],
                                  "division string, measure string, anio int, month_num int, price decimal(10,4), places long, agreeing long")
